@@ -116,13 +116,13 @@ def channel_node_history(phy: DataFrame) -> DataFrame:
     """
     maps = (phy.select(*MAPPING, F.col("last_update_time").alias("t"))
             .where(F.col("t").isNotNull()).distinct())
-    cmts_snaps = maps.select("cmts_id", "t").distinct()
-    w = Window.partitionBy("cmts_id").orderBy("t")
+    cmts_snaps = maps.select(F.col("cmts_id").alias("s_cmts"), F.col("t").alias("s_t")).distinct()
+    w = Window.partitionBy("s_cmts").orderBy("s_t")
     cmts_snaps = (cmts_snaps.withColumn("idx", F.row_number().over(w))
-                  .withColumn("next_t", F.lead("t").over(w)))
-    indexed = maps.join(cmts_snaps, [maps["cmts_id"].eqNullSafe(cmts_snaps["cmts_id"]),
-                                     maps["t"] == cmts_snaps["t"]])
-    indexed = indexed.select(*[maps[c] for c in MAPPING], maps["t"], "idx", "next_t")
+                  .withColumn("next_t", F.lead("s_t").over(w)))
+    indexed = maps.join(cmts_snaps, maps["cmts_id"].eqNullSafe(cmts_snaps["s_cmts"])
+                        & (maps["t"] == cmts_snaps["s_t"]))
+    indexed = indexed.select(*MAPPING, "t", "idx", "next_t")
     island = F.col("idx") - F.row_number().over(Window.partitionBy(*MAPPING).orderBy("idx"))
     runs = indexed.withColumn("island", island).groupBy(*MAPPING, "island").agg(
         F.min("t").alias("valid_from"), F.max_by("next_t", "idx").alias("valid_to"))
