@@ -442,3 +442,65 @@ def duplicate_row_audit(spark, tables_dir) -> DataFrame:
 def downstream_feed(spark, tables_dir, minutes=14) -> DataFrame:
     """Documents for the downstream samples of the newest 14 minutes."""
     return _downstream_feed(_t(spark, tables_dir).down_sg_util_facts, minutes)
+
+
+# ---- landing, validation and streams ------------------------------------------------------
+
+def load_source_tables(spark, tables_dir, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Land the eleven tables typed and day-partitioned; per (table, day) statistics."""
+    from cablescope.sources.landing import load_source_tables as land
+
+    return land(spark, tables_dir, out_dir or run_folder(spark, "landing"), resume=resume)
+
+
+def validate_and_split_samples(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Write clean samples and quarantined rejects; return counts per source and reason."""
+    out_dir = out_dir or run_folder(spark, "sample_validation")
+    t = _t(spark, tables_dir)
+    checked = Q.validate_samples({
+        "up_sg_util_facts": t("up_sg_util_facts", nan_as_null=False),
+        "down_sg_util_facts": t("down_sg_util_facts", nan_as_null=False),
+    })
+    Q.clean_samples(checked).write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/clean")
+    Q.sample_rejects(checked).write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/quarantine")
+    counts = Q.reject_counts(spark.read.parquet(f"{out_dir}/quarantine"))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
+    return spark.read.parquet(f"{out_dir}/reject_counts")
+
+
+def upstream_hourly_peaks_stream(spark, tables_dir, lateness="2 hours", out_dir: str | None = None) -> DataFrame:
+    """Streaming hourly peaks per service group, each hour emitted once when final."""
+    from cablescope.streaming.hourly import read_output, run_hourly_peaks
+
+    out_dir = out_dir or run_folder(spark, "hourly_peaks_stream")
+    run_hourly_peaks(spark, tables_dir, out_dir, lateness=lateness)
+    return read_output(spark, out_dir, "peaks")
+
+
+def sg_threshold_alerts_stream(
+    spark, tables_dir, threshold=80.0, lateness="2 hours", out_dir: str | None = None,
+) -> DataFrame:
+    """Streaming alerts, one per service group and hour whose final peak exceeds the threshold."""
+    from cablescope.streaming.hourly import read_output, run_hourly_peaks
+
+    out_dir = out_dir or run_folder(spark, "threshold_alerts_stream")
+    run_hourly_peaks(spark, tables_dir, out_dir, lateness=lateness, threshold=threshold)
+    return read_output(spark, out_dir, "alerts")
+
+
+def latest_downstream_state(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Latest downstream sample per MAC domain, merged batch by batch into a state table."""
+    from cablescope.streaming.latest_state import run_latest_state
+
+    return run_latest_state(spark, tables_dir, out_dir or run_folder(spark, "latest_downstream_state"))
+
+
+def downstream_feed_stream(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Streaming downstream feed: documents of new samples, once per sample key."""
+    from cablescope.streaming.feed import run_downstream_feed
+
+    out_dir = out_dir or run_folder(spark, "downstream_feed_stream")
+    run_downstream_feed(spark, tables_dir, out_dir)
+    return spark.read.text(f"{out_dir}/documents").select(
+        F.get_json_object("value", "$._id").alias("doc_id"),
+        F.get_json_object("value", "$.document").alias("document"))
