@@ -311,7 +311,7 @@ def node_health_report(spark, tables_dir, day=DAY) -> DataFrame:
 
 def health_documents(spark, tables_dir, day=DAY) -> DataFrame:
     """The daily node ranking as documents with stable ids."""
-    return PH.health_documents(PH.node_health_range(_t(spark, tables_dir), day)).drop("ptime")
+    return PH.health_documents(PH.node_health_range(_t(spark, tables_dir), day)).drop("day")
 
 
 def health_run_metrics(spark, tables_dir, day=DAY) -> DataFrame:

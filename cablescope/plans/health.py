@@ -43,14 +43,17 @@ def node_health_report(tables: Tables, day) -> DataFrame:
 
 
 def health_documents(ranking: DataFrame) -> DataFrame:
-    """Ranking rows (with ``ptime``) as documents stamped at noon of the day."""
+    """Ranking rows (with ``ptime``) as documents stamped at noon of the day.
+
+    The day is kept as ``day`` for partitioning the output.
+    """
     stamp = F.date_format(
         F.col("ptime").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS"), "yyyy-MM-dd'T'HH:mm:ss")
     return ranking.select(
         document_id("fiber_node", "cmts_id", "ptime").alias("doc_id"),
         *[F.col(src).alias(dst) for src, dst in DOCUMENT_FIELDS],
         stamp.alias("PTIME"),
-        "ptime",
+        F.col("ptime").alias("day"),
     )
 
 
@@ -123,7 +126,7 @@ def run_daily_health(
         F.col("ptime").cast("date") == F.lit(str(day)).cast("date"))
     write_documents(health_documents(stored.withColumn("ptime", F.col("ptime").cast("date"))),
                     target=None if sender else f"{out_dir}/health_documents",
-                    partition_col="ptime", sender=sender)
+                    partition_col="day", sender=sender)
     try:
         topology_audit(tables("channel_to_cmts_fiber_node")).withColumn(
             "day", F.lit(str(day)).cast("date")).write.mode("overwrite").option(
