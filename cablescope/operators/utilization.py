@@ -285,7 +285,8 @@ def capacity_exhaustion_eta(
         F.regr_intercept("us_max_util", "x").alias("intercept"),
         F.max("x").alias("last_x"),
     ).where(F.col("weeks") >= min_weeks)
-    x_star = F.ceil((F.lit(full_load) - F.col("intercept")) / F.col("slope"))
+    # Rounded to 6 decimals first so that float noise in the fit cannot move the week.
+    x_star = F.ceil(F.round((F.lit(full_load) - F.col("intercept")) / F.col("slope"), 6))
     eta = F.when(
         (F.col("slope") > 0) & (x_star > F.col("last_x")),
         F.date_add(date_literal(origin), (x_star * 7).cast("int")),
