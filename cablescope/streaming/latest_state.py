@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablescope.functions.joins import join_null_safe
 from cablescope.schemas import DOWNSTREAM_GROUP
 from cablescope.streaming.source import table_stream
 
@@ -36,17 +35,18 @@ def summarize(samples: DataFrame) -> DataFrame:
 
 
 def merge_state(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert ``update`` into ``state`` (both one row per MAC domain)."""
-    a = state.select(*DOWNSTREAM_GROUP, F.struct("last_time", "last_util").alias("a"),
-                     F.col("samples").alias("a_n"))
-    b = update.select(*DOWNSTREAM_GROUP, F.struct("last_time", "last_util").alias("b"),
-                      F.col("samples").alias("b_n"))
-    both = join_null_safe(a, b, list(DOWNSTREAM_GROUP), "full_outer")
-    pick = F.when(F.col("a").isNull(), F.col("b")).when(F.col("b").isNull(), F.col("a")).otherwise(
-        F.greatest("a", "b"))
-    return both.select(*DOWNSTREAM_GROUP, pick.getField("last_time").alias("last_time"),
-                       pick.getField("last_util").alias("last_util"),
-                       (F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("samples"))
+    """Upsert ``update`` into ``state`` (both one row per MAC domain).
+
+    A union and one aggregation: the newest (time, value) pair wins, counts add.
+    """
+    rows = state.unionByName(update).select(
+        *DOWNSTREAM_GROUP,
+        F.when(F.col("last_time").isNotNull(), F.struct("last_time", "last_util")).alias("newest"),
+        "samples")
+    return rows.groupBy(*DOWNSTREAM_GROUP).agg(
+        F.max("newest").alias("newest"), F.sum("samples").cast("bigint").alias("samples")
+    ).select(*DOWNSTREAM_GROUP, F.col("newest.last_time").alias("last_time"),
+             F.col("newest.last_util").alias("last_util"), "samples")
 
 
 def _versions(spark: SparkSession, out_dir: str) -> list[int]:
