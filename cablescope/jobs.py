@@ -504,3 +504,20 @@ def downstream_feed_stream(spark, tables_dir, out_dir: str | None = None) -> Dat
     return spark.read.text(f"{out_dir}/documents").select(
         F.get_json_object("value", "$._id").alias("doc_id"),
         F.get_json_object("value", "$.document").alias("document"))
+
+
+# ---- models ------------------------------------------------------------------------------
+
+def sg_load_clusters(spark, tables_dir, k=4, seed=7) -> DataFrame:
+    """Service groups clustered by the shape of their hour-of-week load."""
+    from cablescope.operators.profiles import sg_load_clusters as clusters
+
+    return clusters(_t(spark, tables_dir).up_sg_util_facts, k, seed)
+
+
+def modem_degradation_risk(spark, tables_dir, day=LAST_DAY, history_days=28) -> DataFrame:
+    """Risk per modem of turning Critical or Offline the day after ``day``."""
+    from cablescope.operators.risk import modem_degradation_risk as risk
+
+    t = _t(spark, tables_dir)
+    return risk(t.cm_scq_up_day_facts, t.cm_status_day_facts, day, history_days)
