@@ -1,10 +1,16 @@
 """Daily modem and fiber-node health.
 
 Every operator carries ``ptime`` so one plan can score one day or a whole
-range of days. The day's readings are hash-partitioned by modem MAC once;
-deduplication, clone detection and the per-modem summary all need that
-same clustering, so together they cost a single shuffle. A hot CMTS does not
-skew this, because the key is the modem, not the CMTS.
+range of days.
+
+Skew: before clone removal a single MAC (a clone, or NULL) may carry an
+arbitrary share of the readings, so nothing keyed by modem runs as a window
+or a plain repartition there. Deduplication and the clone count are
+aggregations with map-side partial aggregation, clone removal is an
+anti-join that adaptive execution can split, and the per-modem summary is
+again a partial aggregation. After clone removal a modem has at most
+``max_rows`` readings a day, so the later per-modem window is bounded. A hot
+CMTS does not skew any of this, because the key is the modem.
 """
 
 from __future__ import annotations
@@ -28,8 +34,7 @@ NO_PARTIAL = "none(0)"
 
 def day_facts(readings: DataFrame, first: DayLike, last: DayLike | None = None) -> DataFrame:
     """The day's channel readings, cut to ten columns, exact repeats removed."""
-    rows = day_slice(readings, first, last).select(*DAY_COLUMNS)
-    return rows.repartition("cm_mac").distinct()
+    return day_slice(readings, first, last).select(*DAY_COLUMNS).distinct()
 
 
 def cloned_modems(facts: DataFrame, max_rows: int = 8) -> DataFrame:
@@ -71,12 +76,13 @@ def _rank(category: Column) -> Column:
 def modem_day_summary(statuses: DataFrame, max_rows: int = 8) -> DataFrame:
     """One summary per modem and day, clones removed.
 
-    The clone count is a window over the modem's own rows, which the input's
-    MAC partitioning already co-locates, so no extra shuffle is needed.
+    Clones come from an aggregation (``cloned_modems``) and are removed with
+    an anti-join; the summary itself is an aggregation. None of the three
+    needs all rows of one MAC in one task.
     """
-    counted = statuses.where(F.col("cm_mac").isNotNull()).withColumn(
-        "rows_of_mac", F.count(F.lit(1)).over(Window.partitionBy("cm_mac", "ptime")))
-    kept = counted.where(F.col("rows_of_mac") <= max_rows)
+    readings = statuses.where(F.col("cm_mac").isNotNull())
+    clones = cloned_modems(readings, max_rows).select("cm_mac", "ptime")
+    kept = readings.join(clones, ["cm_mac", "ptime"], "left_anti")
     return kept.groupBy("cm_mac", "ptime").agg(
         _label(F.max(_rank(F.col("channel_status")))).alias("category"),
         F.when(F.bool_or(~F.col("partial_service").eqNullSafe(F.lit(NO_PARTIAL))), F.lit("Present"))
@@ -131,6 +137,7 @@ def modem_worst_category(classified: DataFrame, node_map: DataFrame) -> DataFram
     mapped = join_null_safe(
         classified.select("cm_mac", "ptime", "cmts_id", "channel_name", "category"),
         node_map_rows(node_map), ["cmts_id", "channel_name"], "left")
+    # Bounded window: after clone removal a modem-day has a handful of rows.
     worst = F.max(_rank(F.col("category"))).over(Window.partitionBy("cm_mac", "ptime"))
     return mapped.select(
         "cm_mac", "ptime", "fiber_node", "cmts_id", _label(worst).alias("category")).distinct()

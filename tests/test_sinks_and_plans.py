@@ -107,9 +107,10 @@ def test_day_and_window_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(ptime,ScalarSubquery" in plan
 
 
-def test_modem_readings_shuffle_once_before_the_summary(spark, sf001):
+def test_modem_summary_needs_no_window_over_raw_readings(spark, sf001):
     from cablescope.operators import health as H
 
     facts = H.day_facts(Tables(spark, sf001).cm_scq_up_day_facts, "2026-01-25")
     plan = _plan(H.modem_day_summary(H.channel_health_status(facts)))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 1
+    assert not re.findall(r"^\(\d+\) Window", plan, flags=re.M)
+    assert re.findall(r"partial_count", plan)
