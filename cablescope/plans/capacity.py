@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cablescope.functions.expressions import group_label, truncate_to_int
 from cablescope.functions.joins import join_null_safe
+from cablescope.operators.filters import drop_unmapped, fill_defaults
 from cablescope.operators.inventory import (
     downstream_channel_count,
     downstream_modem_count,
@@ -179,18 +180,22 @@ def capacity_history(
 CAPACITY_DOCUMENT_TYPE = "up-sg-util-facts"
 
 
-def capacity_documents(report: DataFrame, start: str | dt.date) -> DataFrame:
+def capacity_documents(
+    report: DataFrame, start: str | dt.date, defaults: dict | None = None,
+) -> DataFrame:
     """Search documents of the weekly report: mapped groups only, numbers truncated.
 
     The document stamp is the period start plus one day at midnight, with a
     literal ``Z``. ``doc_id`` hashes both hubs, the service group and the
     period, so reruns of a week overwrite instead of adding documents.
+    NULL figures are published as NULL; ``defaults`` (field -> value) fills
+    them in the finished documents when a consumer needs numbers.
     """
     stamp_day = dt.date.fromisoformat(str(start)) + dt.timedelta(days=1)
     stamp = F.lit(f"{stamp_day.isoformat()}T00:00:00Z")
     n = truncate_to_int
-    mapped = report.where(F.col("fiber_node").isNotNull())
-    return mapped.select(
+    mapped = drop_unmapped(report)
+    docs = mapped.select(
         document_id("hub_id", "hub_id_ds", "cmts_id", "cable_mac", "sg_id", F.lit(str(start))).alias("doc_id"),
         stamp.alias("@timestamp"),
         F.lit("1").alias("@version"),
@@ -221,4 +226,5 @@ def capacity_documents(report: DataFrame, start: str | dt.date) -> DataFrame:
         n("ds_avg_profile").alias("ds_mix_profile"),
         n("us_avg_profile").alias("us_mix_profile"),
     )
+    return fill_defaults(docs, defaults) if defaults else docs
 

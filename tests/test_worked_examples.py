@@ -174,3 +174,27 @@ def test_status_rules_order(spark):
                                                   (DAY, "z", "C1", None, 4)])
     got = {r.cm_mac: r.category for r in H.classify(summary, status).collect()}
     assert got == {"x": "Offline", "y": "Critical", "z": "Critical"}
+
+
+def test_split_rejects_keeps_good_rows_and_reports_bad_ones(spark):
+    from cablescope.operators.quality import split_rejects
+
+    # made-up rows with one unparsable count and one unparsable time
+    df = spark.createDataFrame([("1", "2026-01-25 10:00:00"), ("x", "2026-01-25 10:15:00"),
+                                (None, "soon"), (None, None)], "n string, t string")
+    good, bad = split_rejects(df, {"n": "bigint", "t": "timestamp_ntz"})
+    assert sorted((str(r.n), str(r.t)) for r in good.collect()) == [
+        ("1", "2026-01-25 10:00:00"), ("None", "None")]
+    assert sorted(r.reason for r in bad.collect()) == ["n", "t"]
+
+
+def test_capacity_documents_fill_defaults_only_when_asked(spark, sf0001):
+    from cablescope import jobs
+    from cablescope.plans import capacity as C
+
+    report = jobs.capacity_report(spark, sf0001)
+    plain = C.capacity_documents(report, "2026-01-19")
+    filled = C.capacity_documents(report, "2026-01-19", {"ms_utilization": 0})
+    assert plain.count() == filled.count() == report.where("fiber_node IS NOT NULL").count()
+    assert filled.where("ms_utilization IS NULL").count() == 0
+    assert plain.select("@timestamp").distinct().collect()[0][0] == "2026-01-20T00:00:00Z"
