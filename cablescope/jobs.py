@@ -416,9 +416,37 @@ def topology_snapshot_diff(spark, tables_dir) -> DataFrame:
     return TP.topology_snapshot_diff(_t(spark, tables_dir).channel_to_phy_fiber_node)
 
 
-def channel_node_history(spark, tables_dir) -> DataFrame:
-    """Validity intervals of every channel-to-node mapping."""
-    return TP.channel_node_history(_t(spark, tables_dir).channel_to_phy_fiber_node)
+def channel_node_history(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Validity intervals of every channel-to-node mapping, merged snapshot by snapshot.
+
+    The history table under ``out_dir`` is stored in versions, one per merged
+    snapshot; a rerun merges only snapshots newer than the stored history,
+    so replaying a snapshot changes nothing.
+    """
+    from pyspark.errors import AnalysisException
+
+    out_dir = out_dir or run_folder(spark, "channel_node_history")
+    phy = _t(spark, tables_dir).channel_to_phy_fiber_node
+    empty = spark.createDataFrame([], TP.channel_node_history(phy).schema)
+    try:
+        versions = sorted(int(r[0]) for r in spark.read.parquet(f"{out_dir}/history")
+                          .select("version").distinct().collect())
+    except AnalysisException:
+        versions = []
+    history = (spark.read.parquet(f"{out_dir}/history/version={versions[-1]}")
+               if versions else empty)
+    merged_up_to = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).collect()[0][0]
+    snapshots = [r[0] for r in phy.select("last_update_time").where(
+        F.col("last_update_time").isNotNull()).distinct().orderBy("last_update_time").collect()]
+    version = versions[-1] if versions else 0
+    for t in snapshots:
+        if merged_up_to is not None and t <= merged_up_to:
+            continue
+        history = TP.merge_snapshot(history, phy.where(F.col("last_update_time") == F.lit(t)))
+        version += 1
+        history.write.mode("overwrite").parquet(f"{out_dir}/history/version={version}")
+        history = spark.read.parquet(f"{out_dir}/history/version={version}")
+    return history.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
 def sample_validation(spark, tables_dir) -> DataFrame:

@@ -138,3 +138,15 @@ def test_snapshot_merge_equals_batch_history(spark, sf001):
     cols = batch.columns
     assert rows(history, cols) == rows(batch, cols)
     assert rows(replayed, cols) == rows(batch, cols)
+
+
+def test_channel_history_job_merges_incrementally(spark, sf001, workdir):
+    out = os.path.join(workdir, "history")
+    first = jobs.channel_node_history(spark, sf001, out_dir=out)
+    cols = first.columns
+    expected = rows(TP.channel_node_history(read_table(spark, sf001, "channel_to_phy_fiber_node")), cols)
+    assert rows(first, cols) == expected
+    versions = sorted(os.listdir(os.path.join(out, "history")))
+    again = jobs.channel_node_history(spark, sf001, out_dir=out)
+    assert rows(again, cols) == expected
+    assert sorted(os.listdir(os.path.join(out, "history"))) == versions
