@@ -158,3 +158,32 @@ def test_risk_model_beats_chance_on_held_out_days(spark, sf001):
     assert out.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
     assert out.count() == out.select("cm_mac").distinct().count()
 
+
+
+def test_peak_forecast_matches_weighted_mean_by_hand(spark, sf001):
+    import datetime as dt
+
+    got = {(_key(r, 4), r.weekday, r.hour): r for r in jobs.sg_peak_forecast(spark, sf001, weeks=3).collect()}
+    peaks = duck(sf001).execute("""
+        SELECT hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time) AS h,
+               max(CASE WHEN isnan(scqam_utilization) THEN NULL ELSE scqam_utilization END) AS p
+        FROM up_sg_util_facts GROUP BY ALL""").fetchall()
+    peaks = [r for r in peaks if r[4] is not None and r[5] is not None]
+
+    def monday(h):
+        d = h.date()
+        return d - dt.timedelta(days=d.weekday())
+
+    last = max(monday(r[4]) for r in peaks)
+    groups: dict = {}
+    for hub, cmts, mac, sg, h, p in peaks:
+        age = (last - monday(h)).days // 7
+        if age < 3:
+            groups.setdefault(((hub, cmts, mac, sg), h.weekday() + 1, h.hour), []).append((0.5 ** age, p))
+    assert set(got) == set(groups)
+    for key, items in groups.items():
+        r = got[key]
+        f = sum(w * p for w, p in items) / sum(w for w, _ in items)
+        assert r.forecast_peak == pytest.approx(f)
+        assert r.low == min(p for _, p in items) and r.high == max(p for _, p in items)
+        assert r.weeks_used == len(items)
