@@ -489,8 +489,9 @@ def validate_and_split_samples(spark, tables_dir, out_dir: str | None = None) ->
         "up_sg_util_facts": t("up_sg_util_facts", nan_as_null=False),
         "down_sg_util_facts": t("down_sg_util_facts", nan_as_null=False),
     })
-    Q.clean_samples(checked).write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/clean")
-    Q.sample_rejects(checked).write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/quarantine")
+    for kind, rows in (("clean", Q.clean_samples(checked)), ("quarantine", Q.sample_rejects(checked))):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source").parquet(f"{out_dir}/{kind}"))
     counts = Q.reject_counts(spark.read.parquet(f"{out_dir}/quarantine"))
     counts.write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
     return spark.read.parquet(f"{out_dir}/reject_counts")

@@ -51,7 +51,8 @@ def write_documents(
 
     With ``target``: NDJSON lines ``{"_id": ..., "document": {...}}`` under
     ``target``; with ``partition_col`` each period is its own folder and a
-    rerun replaces only the periods it writes. With ``sender``: batches of
+    rerun replaces only the periods it writes; without it the target must
+    not exist yet. With ``sender``: batches of
     (id, json) pairs from every partition; ``sender`` must raise on failure.
     """
     keep = [partition_col] if partition_col else []
@@ -63,7 +64,9 @@ def write_documents(
         raise ValueError("give a target folder or a sender")
     line = F.format_string('{"_id":"%s","document":%s}', F.col("_id"), F.col("document"))
     out = docs.select(line.alias("value"), *keep)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.text(target)
+        # Replaces only the periods present in ``df``; other periods stay untouched.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).text(target))
+    else:
+        out.write.mode("errorifexists").text(target)
