@@ -86,16 +86,20 @@ def service_group_topology(config: DataFrame, phy: DataFrame) -> DataFrame:
     """Reference channel, joined channel count and smallest fiber node per group.
 
     Every physical snapshot takes part, so repeated rows and snapshots
-    multiply the count, as in the weekly report.
+    multiply the count, as in the weekly report. The versioned node map is
+    first reduced to one row per (CMTS, channel) holding its match count and
+    smallest node, so the join does not fan out by snapshots times nodes:
+    the count of pairs is the sum of the per-channel counts.
     """
-    p = (phy.where(F.col("direction") == F.lit("UP"))
-         .select(F.col("cmts_id").alias("p_cmts"), F.col("channel_name").alias("p_chan"),
-                 "fiber_node"))
+    per_channel = (phy.where(F.col("direction") == F.lit("UP"))
+                   .where(F.col("cmts_id").isNotNull() & F.col("channel_name").isNotNull())
+                   .groupBy("cmts_id", "channel_name")
+                   .agg(F.count(F.lit(1)).alias("pairs"), F.min("fiber_node").alias("fiber_node")))
     c = config.select(*SERVICE_GROUP, "channel_name")
-    pairs = c.join(p, (c["cmts_id"] == p["p_cmts"]) & (c["channel_name"] == p["p_chan"]))
-    return pairs.groupBy(*SERVICE_GROUP).agg(
+    joined = c.join(per_channel, ["cmts_id", "channel_name"], "inner")
+    return joined.groupBy(*SERVICE_GROUP).agg(
         F.min("channel_name").alias("ref_chan"),
-        F.count("channel_name").alias("uchc"),
+        F.sum("pairs").cast("bigint").alias("uchc"),
         F.min("fiber_node").alias("fiber_node"),
     )
 
@@ -215,7 +219,7 @@ def capability_mix_per_node(
     day_readings: DataFrame, node_map: DataFrame, attributes: DataFrame,
 ) -> DataFrame:
     """DOCSIS capability mix of the modems each fiber node serves on a day."""
-    nodes = node_map.select("cmts_id", "channel_name", "fiber_node")
+    nodes = node_map.select("cmts_id", "channel_name", "fiber_node").distinct()
     served = (day_readings.select("cmts_id", "channel_name", "cm_mac")
               .join(nodes, ["cmts_id", "channel_name"], "inner")
               .where(F.col("fiber_node").isNotNull())
