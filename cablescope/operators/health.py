@@ -6,9 +6,9 @@ range of days.
 Skew: before clone removal a single MAC (a clone, or NULL) may carry an
 arbitrary share of the readings, so nothing keyed by modem runs as a window
 or a plain repartition there. Deduplication and the clone count are
-aggregations with map-side partial aggregation, clone removal is an
-anti-join that adaptive execution can split, and the per-modem summary is
-again a partial aggregation. After clone removal a modem has at most
+aggregations with map-side partial aggregation, and clone removal is folded
+into the per-modem summary aggregation (a clone loses all its readings of
+the day). After clone removal a modem has at most
 ``max_rows`` readings a day, so the later per-modem window is bounded. A hot
 CMTS does not skew any of this, because the key is the modem.
 """
@@ -76,20 +76,20 @@ def _rank(category: Column) -> Column:
 def modem_day_summary(statuses: DataFrame, max_rows: int = 8) -> DataFrame:
     """One summary per modem and day, clones removed.
 
-    Clones come from an aggregation (``cloned_modems``) and are removed with
-    an anti-join; the summary itself is an aggregation. None of the three
-    needs all rows of one MAC in one task.
+    A clone loses every reading of its day, so clone removal folds into the
+    summary itself: one aggregation per (cm_mac, ptime) also counts the
+    distinct readings, and modem-days above ``max_rows`` are dropped. With
+    map-side partial aggregation no task ever holds all rows of one MAC.
     """
-    readings = statuses.where(F.col("cm_mac").isNotNull())
-    clones = cloned_modems(readings, max_rows).select("cm_mac", "ptime")
-    kept = readings.join(clones, ["cm_mac", "ptime"], "left_anti")
-    return kept.groupBy("cm_mac", "ptime").agg(
+    summary = statuses.where(F.col("cm_mac").isNotNull()).groupBy("cm_mac", "ptime").agg(
+        F.count(F.lit(1)).alias("readings"),
         _label(F.max(_rank(F.col("channel_status")))).alias("category"),
         F.when(F.bool_or(~F.col("partial_service").eqNullSafe(F.lit(NO_PARTIAL))), F.lit("Present"))
         .otherwise(F.lit(NO_PARTIAL)).alias("partial_service"),
         F.min("channel_name").alias("channel_name"),
         F.max("tx_max").alias("tx_max"),
     )
+    return summary.where(F.col("readings") <= max_rows).drop("readings")
 
 
 def status_rows(status: DataFrame, first: DayLike, last: DayLike | None = None) -> DataFrame:
