@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablescope.operators import health as H
+from cablescope.session import checkpoint_root
 
 FEATURES = (
     "bad_today", "critical_days_7d", "offline_days_7d", "warning_days_7d", "resets_7d",
@@ -92,6 +93,7 @@ def modem_degradation_risk(
     first = last - dt.timedelta(days=history_days)
     # Features feed both the fit and the scoring; a checkpoint in the shared folder keeps them
     # once and cuts the lineage, so a lost executor does not recompute the history.
+    checkpoint_root(readings.sparkSession)
     feats = risk_features(modem_days(readings, status, first, last)).checkpoint()
     train = feats.where(F.col("ptime") < F.lit(last.isoformat()).cast("date"))
     scaler, model = fit_risk_model(train)

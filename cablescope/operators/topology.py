@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablescope.functions.joins import anti_join_null_safe, semi_join_null_safe
+from cablescope.session import checkpoint_root
 
 MAPPING = ("cmts_id", "channel_name", "fiber_node", "direction")
 
@@ -50,10 +51,7 @@ def fiber_node_segments(
     edges = (node_map.where(F.col("cmts_id").isNotNull() & F.col("channel_name").isNotNull()
                             & F.col("fiber_node").isNotNull())
              .select("cmts_id", "channel_name", "fiber_node").distinct())
-    if spark is not None and spark.sparkContext.getCheckpointDir() is None:
-        from cablescope.session import checkpoint_root
-
-        checkpoint_root(spark)
+    checkpoint_root(spark or node_map.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("fiber_node").distinct().withColumn("label", F.col("fiber_node"))
     for i in range(max_rounds):
