@@ -22,7 +22,8 @@ SLOTS = 168
 
 def hour_of_week_shapes(samples: DataFrame) -> DataFrame:
     """One row per group: mean load and a 168-slot profile relative to it."""
-    peaks = hourly_peaks(samples, UPSTREAM_GROUP).where(F.col("peak_util").isNotNull())
+    peaks = hourly_peaks(samples, UPSTREAM_GROUP).where(
+        F.col("peak_util").isNotNull() & F.col("hour_start").isNotNull())
     slot = F.weekday("hour_start") * 24 + F.hour("hour_start")
     per_slot = peaks.groupBy(*UPSTREAM_GROUP, slot.alias("slot")).agg(F.avg("peak_util").alias("v"))
     profile = per_slot.groupBy(*UPSTREAM_GROUP).agg(
