@@ -101,6 +101,8 @@ def _close(spark: SparkSession, tables_dir: str, out_dir: str, query, threshold:
     else:
         open_hours = hourly_peaks(samples, UPSTREAM_GROUP)
     emitted = read_output(spark, out_dir, "peaks", streamed_only=True)
+    if mark:
+        emitted = emitted.where(F.col("hour_start") > cutoff - F.expr("INTERVAL 1 HOUR"))
     fresh = anti_join_null_safe(open_hours.select(*PEAK_COLUMNS), emitted,
                                 [*UPSTREAM_GROUP, "hour_start"])
     _write_batch(fresh, CLOSED_BATCH, out_dir, threshold)

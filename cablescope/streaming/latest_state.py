@@ -49,27 +49,33 @@ def merge_state(state: DataFrame, update: DataFrame) -> DataFrame:
              F.col("newest.last_util").alias("last_util"), "samples")
 
 
-def _versions(spark: SparkSession, out_dir: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{out_dir}/state").select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in rows)
+def _version(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/state/version={version}").select(
+        "hub_id", "cmts_id", "cable_mac", "last_time", "last_util", "samples")
 
 
-def read_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """The newest committed state version (older than ``before`` if given)."""
-    versions = [v for v in _versions(spark, out_dir) if before is None or v < before]
-    if not versions:
+def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest committed state version (named by a one-row pointer table)."""
+    try:
+        latest = spark.read.parquet(f"{out_dir}/state_latest").collect()
+    except AnalysisException:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{out_dir}/state/version={versions[-1]}").select(
-        *[F.col(c) for c in ("hub_id", "cmts_id", "cable_mac", "last_time", "last_util", "samples")])
+    return _version(spark, out_dir, int(latest[0][0]))
 
 
 def _merge_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Version ``batch_id`` = version ``batch_id - 1`` merged with this batch.
+
+    Batch ids are consecutive, so the previous version is read directly; a
+    replayed batch rebuilds the same version from the same predecessor.
+    """
     spark = batch.sparkSession
-    merged = merge_state(read_state(spark, out_dir, before=batch_id), summarize(batch))
+    previous = (_version(spark, out_dir, batch_id - 1) if batch_id > 0
+                else spark.createDataFrame([], STATE_SCHEMA))
+    merged = merge_state(previous, summarize(batch))
     merged.write.mode("overwrite").parquet(f"{out_dir}/state/version={batch_id}")
+    spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("overwrite").parquet(
+        f"{out_dir}/state_latest")
 
 
 def run_latest_state(
