@@ -108,3 +108,12 @@ def test_ranking_ignores_order_partitioning_and_repeats(spark, seed, parts, repe
     totals = [(r[2] + r[3] + r[4] + r[5], r[6]) for r in got]
     assert all(a == b for a, b in totals)
     assert sorted(r[-1] for r in got) == list(range(1, len(got) + 1))
+
+
+def test_command_line_runs_a_report(spark, sf0001, workdir):
+    from cablescope.__main__ import main
+
+    out = os.path.join(workdir, "top")
+    assert main(["run", "top_hot_service_groups", sf0001, out, "--param", "k=3"]) == 0
+    written = spark.read.parquet(out)
+    assert 0 < written.count() <= 3 and written.columns[0] == "rank"
