@@ -267,7 +267,8 @@ def daily_modem_churn(readings: DataFrame) -> DataFrame:
     tagged = today.unionByName(shifted).groupBy("cmts_id", "day", "cm_mac").agg(
         F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
     days = readings.select(F.col("ptime").alias("day")).where(F.col("day").isNotNull()).distinct()
-    comparable = days.join(days.select(F.date_add("day", 1).alias("day")), "day", "inner")
+    # Days whose previous calendar day has rows anywhere (one row per calendar day).
+    comparable = days.select(F.date_add("day", 1).alias("day"))
     counts = tagged.join(comparable, "day", "left_semi").groupBy("cmts_id", "day").agg(
         F.count_if("now").alias("present"),
         F.count_if(F.col("now") & ~F.col("before")).alias("appeared"),

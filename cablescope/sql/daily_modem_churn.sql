@@ -1,7 +1,7 @@
 WITH pr AS (
   SELECT DISTINCT cmts_id, ptime, cm_mac FROM cm_scq_up_day_facts WHERE cm_mac IS NOT NULL
 ), days AS (SELECT DISTINCT ptime AS day FROM cm_scq_up_day_facts WHERE ptime IS NOT NULL),
-ok AS (SELECT d.day FROM days d JOIN days p ON p.day = d.day - INTERVAL 1 DAY),
+ok AS (SELECT CAST(day + INTERVAL 1 DAY AS DATE) AS day FROM days),
 tagged AS (
   SELECT cmts_id, ptime AS day, cm_mac, true AS now, false AS before FROM pr
   UNION ALL
