@@ -9,6 +9,7 @@ Samples later than ``lateness`` behind the newest may be dropped.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cablescope.plans.feed import downstream_documents
 from cablescope.schemas import DOWNSTREAM_GROUP
@@ -30,7 +31,9 @@ def run_downstream_feed(
         if sender is not None:
             write_documents(docs, sender=sender)
         else:
-            write_documents(docs, target=f"{out_dir}/documents/batch={batch_id}")
+            # One partition per micro-batch: a replayed batch replaces only its own folder.
+            write_documents(docs.withColumn("batch", F.lit(int(batch_id))),
+                            target=f"{out_dir}/documents", partition_col="batch")
 
     query = (unique.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(publish).trigger(availableNow=True).start())

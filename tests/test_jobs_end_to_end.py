@@ -117,3 +117,17 @@ def test_command_line_runs_a_report(spark, sf0001, workdir):
     assert main(["run", "top_hot_service_groups", sf0001, out, "--param", "k=3"]) == 0
     written = spark.read.parquet(out)
     assert 0 < written.count() <= 3 and written.columns[0] == "rank"
+
+
+def test_feed_batch_replay_replaces_its_own_output(spark, sf001, workdir):
+    from cablescope.plans.feed import downstream_documents
+    from cablescope.sinks.documents import write_documents
+    from cablescope.sources.tables import read_table
+
+    docs = downstream_documents(read_table(spark, sf001, "down_sg_util_facts").limit(50))
+    target = os.path.join(workdir, "documents")
+    for _ in range(2):
+        write_documents(docs.withColumn("batch", F.lit(3)), target=target, partition_col="batch")
+    write_documents(docs.withColumn("batch", F.lit(4)), target=target, partition_col="batch")
+    lines = [x for p in glob.glob(f"{target}/**/part-*", recursive=True) for x in open(p).read().splitlines() if x]
+    assert len(lines) == 100
