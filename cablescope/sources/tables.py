@@ -90,19 +90,38 @@ def read_jdbc(
     return conform(reader.load(), TABLES[name])
 
 
+def read_landed(spark: SparkSession, landed_dir: str, name: str, nan_as_null: bool = True) -> DataFrame:
+    """Read a table written by the landing job (``<landed_dir>/<name>/day=...``).
+
+    For the day-grained tables ``day`` equals ``ptime`` by construction, so
+    the partition column is served as ``ptime``: day filters and the latest
+    day then prune partitions instead of opening every file.
+    """
+    spec = TABLES[name]
+    raw = spark.read.parquet(f"{landed_dir.rstrip('/')}/{name}")
+    if spec.time_column == "ptime":
+        raw = raw.drop("ptime").withColumn("ptime", F.col("day").cast("date"))
+    return conform(raw.drop("day", "_nan_nulled"), spec, nan_as_null)
+
+
 class Tables:
     """Lazily opened telemetry tables under one folder.
 
     Each access builds a fresh scan, so unrelated reports do not share cached
-    data and Catalyst prunes columns per plan.
+    data and Catalyst prunes columns per plan. ``layout="landed"`` reads the
+    day-partitioned tables written by ``sources.landing.load_source_tables``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet",
+                 layout: str = "files") -> None:
         self.spark = spark
         self.tables_dir = tables_dir
         self.fmt = fmt
+        self.layout = layout
 
     def __call__(self, name: str, nan_as_null: bool = True) -> DataFrame:
+        if self.layout == "landed":
+            return read_landed(self.spark, self.tables_dir, name, nan_as_null)
         return read_table(self.spark, self.tables_dir, name, nan_as_null, self.fmt)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -150,3 +150,23 @@ def test_channel_history_job_merges_incrementally(spark, sf001, workdir):
     again = jobs.channel_node_history(spark, sf001, out_dir=out)
     assert rows(again, cols) == expected
     assert sorted(os.listdir(os.path.join(out, "history"))) == versions
+
+
+def test_landed_tables_prune_day_partitions(spark, sf001, workdir):
+    import io
+    from contextlib import redirect_stdout
+
+    from cablescope.plans import health as PH
+    from cablescope.sources.tables import Tables
+
+    landed = os.path.join(workdir, "landed")
+    jobs.load_source_tables(spark, sf001, landed).collect()
+    from_files = PH.node_health_report(Tables(spark, sf001), "2026-01-25")
+    from_landed = PH.node_health_report(Tables(spark, landed, layout="landed"), "2026-01-25")
+    assert rows(from_landed, from_files.columns) == rows(from_files, from_files.columns)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        from_landed.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
+    mix = jobs.I.modem_profile_mix(jobs.I.latest_day(Tables(spark, landed, layout="landed").cm_data_day_facts))
+    assert rows(mix, mix.columns) == rows(jobs.modem_profile_mix(spark, sf001), mix.columns)
