@@ -72,3 +72,13 @@ def clip(c: str | Column, low: float, high: float) -> Column:
     """Clamp to [low, high]; NULL stays NULL."""
     c = _col(c)
     return F.when(c.isNull(), c).otherwise(F.least(F.greatest(c, F.lit(low)), F.lit(high)))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column that does not depend on row order or partitioning.
+
+    The sum is exact (decimal), then divided as a double, so a truncated
+    average cannot move across an integer because summation order changed.
+    """
+    d = _col(c).try_cast("decimal(38,10)")
+    return (F.sum(d) / F.count(d)).cast("double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cablescope.functions.expressions import (
     date_literal,
+    exact_mean,
     hour_start,
     iso_timestamp,
     week_start,
@@ -45,7 +46,7 @@ def summarize_hours(
     """Weekly figures over hourly peaks: max, mean, hours above, hours reported."""
     return peaks.groupBy(*by, *keys).agg(
         F.max("peak_util").alias(f"{prefix}_max_util"),
-        F.avg("peak_util").alias(f"{prefix}_avg_util"),
+        exact_mean("peak_util").alias(f"{prefix}_avg_util"),
         F.count_if(F.col("peak_util") > F.lit(threshold)).alias(f"{prefix}_above_thresh"),
         F.count("peak_util").alias(f"{prefix}_total_count"),
         iso_timestamp(F.max("last_sample")).alias("iso_time_s"),
@@ -100,7 +101,7 @@ def sg_daily_peaks(samples: DataFrame, threshold: float = 80.0) -> DataFrame:
         .agg(
             F.max("peak_util").alias("busy_hour_util"),
             F.min_by("hour_start", ordered).alias("busy_hour"),
-            F.avg("peak_util").alias("avg_hourly_peak"),
+            exact_mean("peak_util").alias("avg_hourly_peak"),
             F.count_if(F.col("peak_util") > F.lit(threshold)).alias("hours_above_80"),
             F.count("peak_util").alias("hours_reported"),
         )
@@ -117,7 +118,7 @@ def hour_of_week_profile(samples: DataFrame) -> DataFrame:
             F.hour("hour_start").alias("hour"),
         )
         .agg(
-            F.avg("peak_util").alias("avg_peak"),
+            exact_mean("peak_util").alias("avg_peak"),
             F.max("peak_util").alias("max_peak"),
             F.count(F.lit(1)).alias("weeks"),
         )
@@ -203,7 +204,7 @@ def hub_utilization_rollup(util: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("service_groups"),
         F.count_if(F.col("us_above_thresh") > 0).alias("hot_groups"),
         F.max("us_max_util").alias("max_util"),
-        F.avg("us_avg_util").alias("avg_of_avg_util"),
+        exact_mean("us_avg_util").alias("avg_of_avg_util"),
         F.sum("us_above_thresh").cast("bigint").alias("hours_above"),
     )
 

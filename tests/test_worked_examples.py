@@ -198,3 +198,11 @@ def test_capacity_documents_fill_defaults_only_when_asked(spark, sf0001):
     assert plain.count() == filled.count() == report.where("fiber_node IS NOT NULL").count()
     assert filled.where("ms_utilization IS NULL").count() == 0
     assert plain.select("@timestamp").distinct().collect()[0][0] == "2026-01-20T00:00:00Z"
+
+
+def test_weekly_average_ignores_partitioning(spark):
+    rows = [(10 + i // 4, (i % 4) * 15, v) for i, v in enumerate([0.1, 0.2, 0.7, 80.3] * 30)]
+    samples = sample(spark, [(h % 24, m, v) for h, m, v in rows])
+    one = U.upstream_utilization(samples.coalesce(1), "2026-01-26 06:00:00").collect()
+    many = U.upstream_utilization(samples.repartition(7), "2026-01-26 06:00:00").collect()
+    assert [r.us_avg_util for r in one] == [r.us_avg_util for r in many]
