@@ -549,3 +549,12 @@ def modem_degradation_risk(spark, tables_dir, day=LAST_DAY, history_days=28) ->
 
     t = _t(spark, tables_dir)
     return risk(t.cm_scq_up_day_facts, t.cm_status_day_facts, day, history_days)
+
+
+def daily_health_run(spark, tables_dir, day=DAY, out_dir: str | None = None) -> DataFrame:
+    """The whole daily health job: ranking, documents, topology audit and run metrics.
+
+    Writes all four under ``out_dir`` (the audit never stops the run) and
+    returns the ranking as stored.
+    """
+    return PH.run_daily_health(spark, tables_dir, day, out_dir or run_folder(spark, "daily_health"))
