@@ -250,12 +250,11 @@ def capacity_history(
     out_dir = out_dir or run_folder(spark, "capacity_history")
     tables = _t(spark, tables_dir)
     by_start = {str(C.report_period(a)[0]): a for a in as_ofs}
-    schema = C.capacity_history(tables, as_ofs[:1]).schema
 
     def build(starts):
         return C.capacity_history(tables, [by_start[s] for s in starts])
 
-    return write_by_period(spark, build, list(by_start), "period_start", out_dir, schema)
+    return write_by_period(spark, build, list(by_start), "period_start", out_dir)
 
 
 # ---- health -------------------------------------------------------------------------------
@@ -336,13 +335,12 @@ def node_health_history(
     """Node ranking for every day of a range, one partition per day under ``out_dir``."""
     out_dir = out_dir or run_folder(spark, "node_health_history")
     tables = _t(spark, tables_dir)
-    schema = PH.node_health_range(tables, first).schema
 
     def build(days):
         ranking = PH.node_health_range(tables, min(days), max(days))
         return ranking.where(F.col("ptime").isin(*[F.lit(d).cast("date") for d in days]))
 
-    return write_by_period(spark, build, PH.days_between(first, last), "ptime", out_dir, schema)
+    return write_by_period(spark, build, PH.days_between(first, last), "ptime", out_dir)
 
 
 def node_signal_summary(spark, tables_dir, day=DAY) -> DataFrame:

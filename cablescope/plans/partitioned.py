@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def existing_partitions(spark: SparkSession, out_dir: str, column: str) -> set[str]:
@@ -31,18 +30,19 @@ def write_by_period(
     periods: Sequence[str],
     column: str,
     out_dir: str,
-    schema: T.StructType,
 ) -> DataFrame:
     """Compute the periods not yet under ``out_dir``, write them, read all back.
 
     ``build(periods)`` returns rows for the given period values with
-    ``column`` holding the period value; ``schema`` is the result schema.
+    ``column`` holding the period value; its schema is the result schema.
     """
     wanted = [str(p) for p in periods]
     done = existing_partitions(spark, out_dir, column)
     missing = [p for p in wanted if p not in done]
+    built = build(missing or wanted[:1])
+    schema = built.schema
     if missing:
-        (build(missing).write.mode("overwrite")
+        (built.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(out_dir))
     try:
