@@ -37,7 +37,7 @@ def topology_audit(node_map: DataFrame) -> DataFrame:
 
 
 def fiber_node_segments(
-    node_map: DataFrame, spark: SparkSession | None = None, max_rounds: int = 64,
+    node_map: DataFrame, spark: SparkSession | None = None, max_rounds: int | None = None,
 ) -> DataFrame:
     """Connected components of nodes linked by a shared upstream channel.
 
@@ -47,6 +47,9 @@ def fiber_node_segments(
     no label changes (one small count per round); lineage is cut with
     ``checkpoint()`` into the cluster's checkpoint folder every round.
     The result labels each node with the smallest node name of its segment.
+    The number of rounds follows the widest segment; ``max_rounds`` only
+    guards against runaway input and raises rather than return segments
+    that are not final.
     """
     edges = (node_map.where(F.col("cmts_id").isNotNull() & F.col("channel_name").isNotNull()
                             & F.col("fiber_node").isNotNull())
@@ -54,7 +57,11 @@ def fiber_node_segments(
     checkpoint_root(spark or node_map.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("fiber_node").distinct().withColumn("label", F.col("fiber_node"))
-    for i in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"segments did not settle within {max_rounds} rounds")
         chan = (edges.join(labels, "fiber_node")
                 .groupBy("cmts_id", "channel_name").agg(F.min("label").alias("label")))
         new = (edges.join(chan, ["cmts_id", "channel_name"])

@@ -187,3 +187,18 @@ def test_peak_forecast_matches_weighted_mean_by_hand(spark, sf001):
         assert r.forecast_peak == pytest.approx(f)
         assert r.low == min(p for _, p in items) and r.high == max(p for _, p in items)
         assert r.weeks_used == len(items)
+
+
+def test_segments_settle_on_a_long_chain_and_refuse_partial_results(spark):
+    from cablescope.operators.topology import fiber_node_segments
+    from cablescope.schemas import TABLES
+
+    # a chain n00 - n01 - ... - n19 where each channel feeds two neighbouring nodes, plus a lone node
+    rows = [("C1", f"ch{i}", f"n{i:02d}") for i in range(20)]
+    rows += [("C1", f"ch{i}", f"n{i + 1:02d}") for i in range(19)]
+    rows += [("C2", "chx", "z1"), ("C2", "chx", None)]
+    node_map = spark.createDataFrame(rows, TABLES["channel_to_cmts_fiber_node"].schema)
+    got = {r.fiber_node: (r.segment_id, r.segment_size) for r in fiber_node_segments(node_map, spark).collect()}
+    assert got == {**{f"n{i:02d}": ("n00", 20) for i in range(20)}, "z1": ("z1", 1)}
+    with pytest.raises(RuntimeError):
+        fiber_node_segments(node_map, spark, max_rounds=2).collect()
