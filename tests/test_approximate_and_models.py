@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +204,26 @@ def test_segments_settle_on_a_long_chain_and_refuse_partial_results(spark):
     assert got == {**{f"n{i:02d}": ("n00", 20) for i in range(20)}, "z1": ("z1", 1)}
     with pytest.raises(RuntimeError):
         fiber_node_segments(node_map, spark, max_rounds=2).collect()
+
+
+@settings(max_examples=5, deadline=None)
+@given(minutes=st.lists(st.integers(0, 6 * 24 * 60), min_size=1, max_size=60), gap=st.integers(1, 600))
+def test_sample_gaps_match_a_single_sort(spark, minutes, gap):
+    import datetime as dt
+
+    from cablescope.operators.utilization import sample_gaps
+    from cablescope.schemas import TABLES
+
+    start = dt.datetime(2026, 1, 5)
+    times = [start + dt.timedelta(minutes=m) for m in minutes]
+    rows = [("h1", "C1", "mac1", 1, t, 10.0) for t in times] + [("h1", "C1", "mac1", 1, times[0], 20.0)]
+    rows += [(None, "C1", "mac1", 1, t, 1.0) for t in times[::3]]
+    df = spark.createDataFrame(rows, TABLES["up_sg_util_facts"].schema).repartition(3)
+    got = sorted((r.hub_id or "", r.gap_start, r.gap_end, r.gap_minutes) for r in sample_gaps(df, gap).collect())
+    expected = []
+    for hub, ts in (("h1", times), ("", times[::3])):
+        ordered = sorted(set(ts))
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a) > dt.timedelta(minutes=gap):
+                expected.append((hub, a, b, int((b - a).total_seconds() // 60)))
+    assert got == sorted(expected)
