@@ -19,9 +19,14 @@ from cablescope.streaming.source import event_time, table_stream
 
 def run_downstream_feed(
     spark: SparkSession, tables_dir: str, out_dir: str, lateness: str = "14 minutes",
-    sender=None, max_files_per_trigger: int | None = None,
-) -> None:
-    """Publish every available new sample, then stop (``availableNow``)."""
+    sender=None, max_files_per_trigger: int | None = None, every: str | None = None,
+):
+    """Publish new samples.
+
+    Without ``every``: everything available now, then stop (``availableNow``).
+    With ``every`` (for example ``"15 minutes"``): keep running on that
+    processing-time trigger and return the running query.
+    """
     stream = table_stream(spark, tables_dir, "down_sg_util_facts", max_files_per_trigger)
     unique = (stream.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark([*DOWNSTREAM_GROUP, "start_time"]))
@@ -35,6 +40,8 @@ def run_downstream_feed(
             write_documents(docs.withColumn("batch", F.lit(int(batch_id))),
                             target=f"{out_dir}/documents", partition_col="batch")
 
-    query = (unique.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(publish).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = unique.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(publish)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None

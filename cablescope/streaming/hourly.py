@@ -70,20 +70,27 @@ def run_hourly_peaks(
     threshold: float = 80.0,
     close_input: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every sample file available now, then stop.
-
-    The checkpoint under ``out_dir`` remembers finished batches, so a later
-    call continues with new files only.
+    every: str | None = None,
+):
+    """Process sample files into hourly peaks and alerts.
+
+    Without ``every``: every file available now, then stop (closing the
+    input if asked). With ``every``: keep running on that processing-time
+    trigger and return the running query; hours are emitted as the
+    watermark passes them. The checkpoint under ``out_dir`` remembers
+    finished batches, so a later call continues with new files only.
     """
     stream = table_stream(spark, tables_dir, "up_sg_util_facts", max_files_per_trigger)
-    query = (hourly_peak_stream(stream, lateness).writeStream.outputMode("append")
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(lambda df, i: _write_batch(df, i, out_dir, threshold))
-             .trigger(availableNow=True).start())
+    writer = (hourly_peak_stream(stream, lateness).writeStream.outputMode("append")
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(lambda df, i: _write_batch(df, i, out_dir, threshold)))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if close_input:
         _close(spark, tables_dir, out_dir, query, threshold)
+    return None
 
 
 def _close(spark: SparkSession, tables_dir: str, out_dir: str, query, threshold: float) -> None:

@@ -80,11 +80,18 @@ def _merge_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def run_latest_state(
     spark: SparkSession, tables_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Merge every available sample file into the state table; return the state."""
+    every: str | None = None,
+):
+    """Merge sample files into the state table.
+
+    Without ``every``: every file available now, then return the state.
+    With ``every``: keep merging on that processing-time trigger and return
+    the running query (read the table with :func:`read_state`).
+    """
     stream = table_stream(spark, tables_dir, "down_sg_util_facts", max_files_per_trigger)
-    query = (stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(lambda df, i: _merge_batch(df, i, out_dir))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(lambda df, i: _merge_batch(df, i, out_dir)))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return read_state(spark, out_dir)

@@ -131,3 +131,21 @@ def test_feed_batch_replay_replaces_its_own_output(spark, sf001, workdir):
     write_documents(docs.withColumn("batch", F.lit(4)), target=target, partition_col="batch")
     lines = [x for p in glob.glob(f"{target}/**/part-*", recursive=True) for x in open(p).read().splitlines() if x]
     assert len(lines) == 100
+
+
+def test_state_table_runs_continuously_on_a_trigger(spark, sf001, workdir):
+    from cablescope.streaming.latest_state import read_state, run_latest_state
+
+    src = os.path.join(workdir, "src")
+    split_table(sf001, "down_sg_util_facts", src, 2, upto=1)
+    out = os.path.join(workdir, "state")
+    query = run_latest_state(spark, src, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        split_table(sf001, "down_sg_util_facts", src, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    whole = read_state(spark, out)
+    total = whole.agg(F.sum("samples")).collect()[0][0]
+    assert total == spark.read.parquet(os.path.join(sf001, "down_sg_util_facts.parquet")).count()
