@@ -11,7 +11,10 @@ Layout:
     plans/      end-to-end reports built from the operators
     streaming/  Structured Streaming jobs over landed sample files
     sinks/      JSON document output with stable ids
+    sql/        reference SQL (DuckDB) stating what reports return, used by the tests
     jobs        one callable per report, taking (spark, tables_dir)
+
+Run a report from the command line with ``python -m cablescope run NAME TABLES_DIR OUT``.
 """
 
 __version__ = "0.1.0"
