@@ -10,8 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cablescope.llm import embedding_dedup, sentencepiece_codec, simhash
+from pyspark.sql import functions as F
+
+from cablescope.llm import (
+    embedding_dedup,
+    language,
+    nearest,
+    repeated_passages,
+    repeated_sentences,
+    sentencepiece_codec,
+    simhash,
+    site_lines,
+    source_mix,
+)
 from cablescope.llm import token_counts as counting
 
 
@@ -42,3 +53,37 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere, as a digest."""
+    return repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"), length=200).drop("kept")
+
+
+def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    return source_mix.mix(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+
+
+def repeated_sentence_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the sentence runs that an earlier document or passage holds."""
+    return repeated_sentences.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand on more than a tenth of its source's documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return site_lines.drop_common_lines(docs, dropped_col="dropped_lines")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document from its text, its declared language and its source; NULL if it fits none."""
+    docs = _table(spark, tables_dir, "documents")
+    return language.identify(docs).select(
+        "doc_id", F.col("lang").alias("declared"), "identified.*",
+        F.col("identified.language").isNotNull().alias("accepted"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest(_table(spark, tables_dir, "embeddings"))
