@@ -146,6 +146,7 @@ def _scan(length: int):
     """Streams suffixes sorted by k-mer and text; gives the extents of those in a repeat."""
 
     def close(group: list[tuple]) -> list[tuple[int, int, int, int]]:
+        group = list({g[1]: g for g in group}.values())  # repeated rows give the same suffix again
         left, right = extents([g[2][::-1] for g in group], [g[3] for g in group], length)
         return [(g[0], g[1], a, b) for g, a, b in zip(group, left, right) if b]
 
@@ -173,7 +174,7 @@ def _surroundings(before: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(a["kmer"], a["around"], text[max(0, a["place"] - before):a["place"]], text[a["place"]:a["place"] + length])
-                    for text, wanted in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()) for a in wanted]
+                    for text, wanted in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist()) for a in wanted]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                 names=["kmer", "around", "before", "after"])
@@ -186,7 +187,7 @@ def _by_window(suffixes: DataFrame, before: int, length: int) -> DataFrame:
     windows = (suffixes.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(before))))
                .where("back <= octet_length(before) AND back + octet_length(after) >= " + str(length))
                .select("kmer", "around", "back", F.expr(
-                   f"xxhash64(substring(concat(before, after), octet_length(before) - back + 1, {length}))").alias("window")))
+                   f"xxhash64(substring(concat(before, after), octet_length(before) - back + 1, {length}))").alias("window")).distinct())
     twice = windows.groupBy("kmer", "back", "window").count().where("count > 1").drop("count")
     # A window says that `length` bytes repeat; together they reach as far as the repeats do.
     return (windows.join(twice, ["kmer", "back", "window"]).groupBy("kmer", "around")
@@ -196,27 +197,33 @@ def _by_window(suffixes: DataFrame, before: int, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``(key, spans)``: where the ``text`` of ``docs`` repeats, for each ``key`` that repeats at all.
 
-    ``spans`` are (start, end) pairs in bytes that may overlap; their union is
-    every byte covered by a passage of ``length`` bytes that also starts
-    elsewhere, in the same text or another.
+    ``docs`` has the columns ``id, key, text``. ``spans`` are (start, end) pairs
+    in bytes that may overlap; their union is every byte covered by a passage of
+    ``length`` bytes that also starts elsewhere, in the same text or another.
+
+    Anchors are computed twice, once to count k-mers and once to keep those that
+    repeat: that costs less than storing them all. The texts are joined with the
+    same columns here and by the caller, so Spark shuffles them once.
     """
     before = length - kmer_size(length)
-    found = stored(docs.select("key", "text").mapInArrow(
-        _anchor_rows(length), "key long, place int, kmer long, around long"), "anchors")
-    twice = found.groupBy("kmer").count().where("count > 1").select("kmer")
+    found = docs.select("key", "text").mapInArrow(_anchor_rows(length), "key long, place int, kmer long, around long")
+    twice = stored(found.groupBy("kmer").count().where("count > 1").select("kmer"), "repeated-kmers")
     shared = stored(found.join(twice, "kmer", "left_semi"), "shared-anchors")
     kinds = shared.groupBy("kmer", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "place")).alias("at"))
     kinds = stored(kinds.select("kmer", "around", "copies", "at.*"), "surroundings")
     several = kinds.groupBy("kmer").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = (kinds.join(several, "kmer").groupBy("key")
-              .agg(F.collect_list(F.struct("place", "kmer", "around")).alias("anchors")))
-    suffixes = stored(docs.join(wanted, "key").select("text", "anchors").mapInArrow(
-        _surroundings(before, length), "kmer long, around long, before binary, after binary"), "suffixes")
-    suffixes = suffixes.dropDuplicates(["kmer", "around"])
-    crowded = several.where(f"kinds > {GROUP}").select("kmer")
-    array = suffixes.join(crowded, "kmer", "left_anti").repartition("kmer").sortWithinPartitions("kmer", "after")
-    reach = (array.mapInArrow(_scan(length), "kmer long, around long, back long, ahead long")
-             .unionByName(_by_window(suffixes.join(crowded, "kmer", "left_semi"), before, length)))
+
+    def suffixes(kmers: DataFrame) -> DataFrame:
+        wanted = (kinds.join(kmers.select("kmer"), "kmer").groupBy("key")
+                  .agg(F.collect_list(F.struct("place", "kmer", "around")).alias("anchors")))
+        return docs.join(wanted, "key").select("id", "text", "anchors").mapInArrow(
+            _surroundings(before, length), "kmer long, around long, before binary, after binary")
+
+    array = suffixes(several.where(f"kinds <= {GROUP}")).repartition("kmer").sortWithinPartitions("kmer", "after")
+    reach = array.mapInArrow(_scan(length), "kmer long, around long, back long, ahead long")
+    crowded = several.where(f"kinds > {GROUP}")
+    if not crowded.isEmpty():
+        reach = reach.unionByName(_by_window(suffixes(crowded), before, length))
     whole = kinds.where("copies > 1").select(
         "kmer", "around", F.lit(before).cast("long").alias("back"), F.lit(length).cast("long").alias("ahead"))
     reach = whole.unionByName(reach).groupBy("kmer", "around").agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"))
@@ -262,7 +269,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(docs[id_col].cast("long").alias("id"), text.alias("text"))
     # Texts without an id go by a hash of the text, below all natural ids.
     rows = rows.withColumn("key", F.coalesce("id", F.xxhash64("text").bitwiseOR(F.lit(-2 ** 63))))
-    spans = repeated_spans(rows.select("key", "text"), length)
+    spans = repeated_spans(rows, length)
     out = (rows.join(spans, "key", "left").select("id", "text", "spans")
            .mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
     return out.withColumnRenamed("id", id_col)
