@@ -226,8 +226,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         reach = reach.unionByName(_by_window(suffixes(crowded), before, length))
     whole = kinds.where("copies > 1").select(
         "kmer", "around", F.lit(before).cast("long").alias("back"), F.lit(length).cast("long").alias("ahead"))
-    reach = whole.unionByName(reach).groupBy("kmer", "around").agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"))
-    return (shared.join(reach, ["kmer", "around"]).groupBy("key")
+    # Extents found in both ways only add spans within others; without a grouping here Spark can split hot surroundings.
+    return (shared.join(whole.unionByName(reach), ["kmer", "around"]).groupBy("key")
             .agg(F.collect_list(F.struct((F.col("place") - F.col("back")).alias("start"),
                                          (F.col("place") + F.col("ahead")).alias("end"))).alias("spans")))
 

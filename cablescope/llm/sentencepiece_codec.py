@@ -27,7 +27,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Texts are encoded in slices of about this many bytes; a worker forgets its pieces beyond ``KEPT``.
-SLICE_BYTES, KEPT = 4 << 20, 1_500_000
+SLICE_BYTES, KEPT = 2 << 20, 800_000
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
