@@ -40,17 +40,18 @@ def date_literal(value: str | dt.date) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """Clock hour of a zone-less timestamp, kept zone-less."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    return F.to_date(_col(ts)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(ts)))
 
 
 def week_start(ts: str | Column) -> Column:
     """Monday (as a date) of the calendar week holding ``ts``."""
-    return F.to_date(F.date_trunc("week", _col(ts)))
+    return F.trunc(F.to_date(_col(ts)), "week")
 
 
 def iso_timestamp(ts: str | Column) -> Column:
     """Second-precision ISO text with a literal ``Z`` and no zone shift."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("Z"))
 
 
 def group_label(*cols: str | Column) -> Column:

@@ -24,7 +24,7 @@ from cablescope.plans import capacity as C
 from cablescope.plans import health as PH
 from cablescope.plans.feed import downstream_feed as _downstream_feed
 from cablescope.plans.partitioned import write_by_period
-from cablescope.session import run_folder
+from cablescope.session import replaced, run_folder, stored
 from cablescope.sources.tables import Tables
 
 AS_OF = "2026-01-26 06:00:00"
@@ -129,9 +129,9 @@ def approx_utilization_quantiles(spark, tables_dir, as_of=AS_OF) -> DataFrame:
     return U.approx_utilization_quantiles(_t(spark, tables_dir).up_sg_util_facts, as_of)
 
 
-def sg_peak_forecast(spark, tables_dir, weeks=4) -> DataFrame:
-    """Next week's hourly peak profile per service group from recent weeks."""
-    return U.sg_peak_forecast(_t(spark, tables_dir).up_sg_util_facts, weeks)
+def sg_peak_forecast(spark, tables_dir) -> DataFrame:
+    """Next week's hourly peak profile per service group from all past weeks."""
+    return U.sg_peak_forecast(_t(spark, tables_dir).up_sg_util_facts)
 
 
 # ---- inventory and capacity ---------------------------------------------------------------
@@ -250,6 +250,8 @@ def capacity_history(
     out_dir = out_dir or run_folder(spark, "capacity_history")
     tables = _t(spark, tables_dir)
     by_start = {str(C.report_period(a)[0]): a for a in as_ofs}
+    if len(by_start) < len(set(as_ofs)):
+        raise ValueError("two report times fall on one date; a week has one report")
 
     def build(starts):
         return C.capacity_history(tables, [by_start[s] for s in starts])
@@ -304,19 +306,34 @@ def unmapped_modems(spark, tables_dir, day=DAY) -> DataFrame:
                              t.channel_to_cmts_fiber_node).drop("ptime")
 
 
-def node_health_report(spark, tables_dir, day=DAY) -> DataFrame:
-    """Daily ranking of fiber nodes by health score, worst first."""
-    return PH.node_health_report(_t(spark, tables_dir), day)
+def node_health_report(spark, tables_dir, day=DAY, out_dir: str | None = None) -> DataFrame:
+    """Daily ranking of fiber nodes by health score, worst first.
 
+    Runs the daily job, so the topology audit and the run's metrics are stored
+    under ``out_dir`` as well.
+    """
+    return daily_health_run(spark, tables_dir, day, out_dir).orderBy("attention_priority")
+
+
+def health_documents(spark, tables_dir, day=DAY, out_dir: str | None = None) -> DataFrame:
+    """The daily node ranking as documents with stable ids, written under ``out_dir``.
 
-def health_documents(spark, tables_dir, day=DAY) -> DataFrame:
-    """The daily node ranking as documents with stable ids."""
-    return PH.health_documents(PH.node_health_range(_t(spark, tables_dir), day)).drop("day")
+    A rerun for the same day replaces that day's documents.
+    """
+    from cablescope.sinks.documents import write_documents
+
+    docs = stored(PH.health_documents(PH.node_health_range(_t(spark, tables_dir), day)), "health_documents")
+    write_documents(docs, f"{out_dir or run_folder(spark, 'health_documents')}/health_documents",
+                    partition_col="day", periods=[str(day)])
+    return docs.drop("day")
 
 
-def health_run_metrics(spark, tables_dir, day=DAY) -> DataFrame:
-    """Data counts of the daily health run."""
-    return PH.health_run_metrics(_t(spark, tables_dir), day)
+def health_run_metrics(spark, tables_dir, day=DAY, out_dir: str | None = None) -> DataFrame:
+    """Data counts of the daily health run, stored in the metrics table under ``out_dir``."""
+    metrics = PH.health_run_metrics(_t(spark, tables_dir), day)
+    out_dir = out_dir or run_folder(spark, "health_run_metrics")
+    kept = replaced(metrics.drop("day"), f"{out_dir}/run_metrics/day={day}")
+    return kept.select(F.lit(str(day)).cast("date").alias("day"), "*")
 
 
 def topology_audit(spark, tables_dir) -> DataFrame:
@@ -398,14 +415,14 @@ def persistent_attention_nodes(spark, tables_dir, first=FIRST_DAY, last=LAST_DAY
 
 def sampled_modem_days(spark, tables_dir, fraction=0.01, seed=0) -> DataFrame:
     """Reproducible sample of modem-days with all their readings."""
-    return H.sampled_modem_days(_t(spark, tables_dir).cm_scq_up_day_facts, fraction, seed)
+    return H.sampled_modem_days(_t(spark, tables_dir)("cm_scq_up_day_facts", nan_as_null=False), fraction, seed)
 
 
 # ---- topology and quality ----------------------------------------------------------------
 
 def fiber_node_segments(spark, tables_dir) -> DataFrame:
     """Plant segments: nodes linked through shared upstream channels."""
-    return TP.fiber_node_segments(_t(spark, tables_dir).channel_to_cmts_fiber_node, spark)
+    return TP.fiber_node_segments(_t(spark, tables_dir).channel_to_cmts_fiber_node)
 
 
 def topology_snapshot_diff(spark, tables_dir) -> DataFrame:
@@ -446,14 +463,31 @@ def channel_node_history(spark, tables_dir, out_dir: str | None = None) -> DataF
     return history.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
-def sample_validation(spark, tables_dir) -> DataFrame:
-    """Rejected utilization samples with the reason."""
+def _split_samples(spark, tables_dir, out_dir: str) -> DataFrame:
+    """Write clean samples, rejects and reject counts; returns the rejects.
+
+    Every source checked is replaced, also where it has no such rows any more.
+    """
     t = _t(spark, tables_dir)
-    checked = Q.validate_samples({
-        "up_sg_util_facts": t("up_sg_util_facts", nan_as_null=False),
-        "down_sg_util_facts": t("down_sg_util_facts", nan_as_null=False),
-    })
-    return Q.sample_rejects(checked)
+    checked = stored(Q.validate_samples({
+        name: t(name, nan_as_null=False) for name in ("up_sg_util_facts", "down_sg_util_facts")}), "checked-samples")
+
+    def put(kind: str, rows: DataFrame) -> DataFrame:
+        parts = []
+        for source in ("up_sg_util_facts", "down_sg_util_facts"):
+            part = replaced(rows.where(F.col("source") == source).drop("source"), f"{out_dir}/{kind}/source={source}")
+            parts.append(part.withColumn("source", F.lit(source)).select(*rows.columns))
+        return parts[0].unionByName(parts[1])
+
+    put("clean", Q.clean_samples(checked))
+    rejects = put("quarantine", Q.sample_rejects(checked))
+    Q.reject_counts(rejects).write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
+    return rejects
+
+
+def sample_validation(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Rejected utilization samples with the reason; clean, rejected and counted rows are stored."""
+    return _split_samples(spark, tables_dir, out_dir or run_folder(spark, "sample_validation"))
 
 
 def duplicate_row_audit(spark, tables_dir) -> DataFrame:
@@ -471,27 +505,16 @@ def downstream_feed(spark, tables_dir, minutes=14) -> DataFrame:
 
 # ---- landing, validation and streams ------------------------------------------------------
 
-def load_source_tables(spark, tables_dir, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+def load_source_tables(spark, tables_dir, out_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Land the eleven tables typed and day-partitioned; per (table, day) statistics."""
     from cablescope.sources.landing import load_source_tables as land
 
-    return land(spark, tables_dir, out_dir or run_folder(spark, "landing"), resume=resume)
+    return land(spark, tables_dir, out_dir or run_folder(spark, "landing"), run=run)
 
 
 def validate_and_split_samples(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """Write clean samples and quarantined rejects; return counts per source and reason."""
-    out_dir = out_dir or run_folder(spark, "sample_validation")
-    t = _t(spark, tables_dir)
-    checked = Q.validate_samples({
-        "up_sg_util_facts": t("up_sg_util_facts", nan_as_null=False),
-        "down_sg_util_facts": t("down_sg_util_facts", nan_as_null=False),
-    })
-    for kind, rows in (("clean", Q.clean_samples(checked)), ("quarantine", Q.sample_rejects(checked))):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source").parquet(f"{out_dir}/{kind}"))
-    counts = Q.reject_counts(spark.read.parquet(f"{out_dir}/quarantine"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/reject_counts")
-    return spark.read.parquet(f"{out_dir}/reject_counts")
+    return Q.reject_counts(_split_samples(spark, tables_dir, out_dir or run_folder(spark, "sample_validation")))
 
 
 def upstream_hourly_peaks_stream(spark, tables_dir, lateness="2 hours", out_dir: str | None = None) -> DataFrame:

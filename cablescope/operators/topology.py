@@ -7,11 +7,11 @@ collects an unbounded list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablescope.functions.components import connected_components
 from cablescope.functions.joins import anti_join_null_safe, semi_join_null_safe
-from cablescope.session import checkpoint_root
 
 MAPPING = ("cmts_id", "channel_name", "fiber_node", "direction")
 
@@ -36,44 +36,19 @@ def topology_audit(node_map: DataFrame) -> DataFrame:
     return both.where((F.col("unique_cmts_ids") > 1) | (F.col("unique_channel_sets") > 1))
 
 
-def fiber_node_segments(
-    node_map: DataFrame, spark: SparkSession | None = None, max_rounds: int | None = None,
-) -> DataFrame:
+def fiber_node_segments(node_map: DataFrame) -> DataFrame:
     """Connected components of nodes linked by a shared upstream channel.
 
-    Min-label propagation on the channel/node bipartite graph: each round
-    gives every channel the smallest label of its nodes and every node the
-    smallest label of its channels, both as aggregations. The loop stops when
-    no label changes (one small count per round); lineage is cut with
-    ``checkpoint()`` into the cluster's checkpoint folder every round.
-    The result labels each node with the smallest node name of its segment.
-    The number of rounds follows the widest segment; ``max_rounds`` only
-    guards against runaway input and raises rather than return segments
-    that are not final.
+    Every node of a channel is linked to the channel's smallest node. The
+    result labels each node with the smallest node name of its segment; the
+    rounds needed grow with the logarithm of the longest chain of nodes.
     """
-    edges = (node_map.where(F.col("cmts_id").isNotNull() & F.col("channel_name").isNotNull()
-                            & F.col("fiber_node").isNotNull())
-             .select("cmts_id", "channel_name", "fiber_node").distinct())
-    checkpoint_root(spark or node_map.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("fiber_node").distinct().withColumn("label", F.col("fiber_node"))
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"segments did not settle within {max_rounds} rounds")
-        chan = (edges.join(labels, "fiber_node")
-                .groupBy("cmts_id", "channel_name").agg(F.min("label").alias("label")))
-        new = (edges.join(chan, ["cmts_id", "channel_name"])
-               .groupBy("fiber_node").agg(F.min("label").alias("label")))
-        new = new.join(labels.withColumnRenamed("label", "old"), "fiber_node").select(
-            "fiber_node", F.least("label", "old").alias("label"),
-            (F.col("label") < F.col("old")).alias("changed"))
-        new = new.checkpoint()
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("fiber_node", "label")
-        if changed == 0:
-            break
+    channel = ["cmts_id", "channel_name"]
+    edges = node_map.select(*channel, "fiber_node").dropna().distinct()
+    least = edges.groupBy(*channel).agg(F.min("fiber_node").alias("least"))
+    links = edges.join(least, channel).select("fiber_node", "least")
+    labels = connected_components(links, "fiber_node", "least").select(
+        F.col("node").alias("fiber_node"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("segment_size"))
     channels = edges.groupBy("fiber_node").agg(
         F.count_distinct("cmts_id", "channel_name").alias("channels"))

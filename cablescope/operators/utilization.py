@@ -8,6 +8,8 @@ shuffle; later steps work on those few rows per group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -126,8 +128,11 @@ def hour_of_week_profile(samples: DataFrame) -> DataFrame:
 
 
 def weekly_utilization(samples: DataFrame, threshold: float = 80.0) -> DataFrame:
-    """Upstream weekly figures per calendar week (Monday 00:00, half-open)."""
-    peaks = hourly_peaks(samples, UPSTREAM_GROUP).withColumn("week_start", week_start("hour_start"))
+    """Upstream weekly figures per calendar week (Monday 00:00, half-open).
+
+    Samples without a time belong to no week and are left out.
+    """
+    peaks = hourly_peaks(samples.where(F.col("start_time").isNotNull()), UPSTREAM_GROUP).withColumn("week_start", week_start("hour_start"))
     return summarize_hours(peaks, UPSTREAM_GROUP, "us", threshold, by=("week_start",))
 
 
@@ -277,7 +282,11 @@ def utilization_anomalies(samples: DataFrame, z: float = 3.0) -> DataFrame:
 def capacity_exhaustion_eta(
     samples: DataFrame, origin: str = "2026-01-05", min_weeks: int = 3, full_load: float = 100.0,
 ) -> DataFrame:
-    """Least-squares trend of weekly peaks and the week the trend reaches full load."""
+    """Least-squares trend of weekly peaks and the week the trend reaches full load.
+
+    A slope within rounding error of zero is flat, and a week after the year
+    9999 can't be written as a date; both give no week.
+    """
     weekly = weekly_utilization(samples).where(F.col("us_max_util").isNotNull())
     x = (F.datediff("week_start", date_literal(origin)) / 7).cast("double")
     fits = weekly.withColumn("x", x).groupBy(*UPSTREAM_GROUP).agg(
@@ -286,11 +295,13 @@ def capacity_exhaustion_eta(
         F.regr_intercept("us_max_util", "x").alias("intercept"),
         F.max("x").alias("last_x"),
     ).where(F.col("weeks") >= min_weeks)
+    rising = F.when(F.col("slope") > 1e-9, F.col("slope"))
     # Rounded to 6 decimals first so that float noise in the fit cannot move the week.
-    x_star = F.ceil(F.round((F.lit(full_load) - F.col("intercept")) / F.col("slope"), 6))
+    x_star = F.ceil(F.round((F.lit(full_load) - F.col("intercept")) / rising, 6))
+    last_week = (dt.date.max - dt.date.fromisoformat(origin)).days // 7
     eta = F.when(
-        (F.col("slope") > 0) & (x_star > F.col("last_x")),
-        F.date_add(date_literal(origin), (x_star * 7).cast("int")),
+        (x_star > F.col("last_x")) & (x_star <= last_week),
+        F.date_add(date_literal(origin), (F.least(x_star, F.lit(last_week)) * 7).cast("int")),
     )
     return fits.select(*UPSTREAM_GROUP, "weeks", "slope", "intercept", eta.alias("eta_week"))
 
@@ -304,19 +315,18 @@ def approx_utilization_quantiles(samples: DataFrame, as_of: TimeLike, accuracy:
         F.col("q")[2].alias("p99"), "samples")
 
 
-def sg_peak_forecast(samples: DataFrame, weeks: int = 4, decay: float = 0.5) -> DataFrame:
-    """Next week's hourly peak profile per group from the last ``weeks`` weeks.
+def sg_peak_forecast(samples: DataFrame, decay: float = 0.5) -> DataFrame:
+    """Next week's hourly peak profile per group from all past weeks.
 
     For each weekday and hour, the forecast is an exponentially weighted mean
-    of that slot's peaks in the most recent weeks (weight ``decay`` per week
-    back), with the spread of those peaks as a simple band.
+    of that slot's peaks (weight ``decay`` per week back), with the spread of
+    those peaks as a simple band.
     """
     peaks = (hourly_peaks(samples, UPSTREAM_GROUP).where(F.col("peak_util").isNotNull())
              .withColumn("week_start", week_start("hour_start")))
     last = peaks.agg(F.max("week_start")).scalar()
     age = (F.datediff(last, F.col("week_start")) / 7).cast("int")
-    recent = peaks.where(age < weeks).withColumn("w", F.pow(F.lit(decay), age))
-    slot = recent.groupBy(
+    slot = peaks.withColumn("w", F.pow(F.lit(decay), age)).groupBy(
         *UPSTREAM_GROUP,
         (F.weekday("hour_start") + 1).alias("weekday"),
         F.hour("hour_start").alias("hour"),

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cablescope.functions.expressions import group_label, truncate_to_int
+from cablescope.functions.expressions import group_label, ntz_literal, truncate_to_int
 from cablescope.functions.joins import join_null_safe
 from cablescope.operators.filters import drop_unmapped, fill_defaults
 from cablescope.operators.inventory import (
@@ -157,8 +157,14 @@ def capacity_history(
     periods = periods_table(spark, as_ofs)
     days = period_days(periods)
     by = ("period_start",)
-    up_peaks = hourly_peaks(samples_by_period(tables("up_sg_util_facts"), days), UPSTREAM_GROUP, by)
-    down_peaks = hourly_peaks(samples_by_period(tables("down_sg_util_facts"), days), DOWNSTREAM_GROUP, by)
+    first, last = min(map(parse_time, as_ofs)) - dt.timedelta(days=7), max(map(parse_time, as_ofs))
+
+    def in_range(name: str) -> DataFrame:
+        """Samples of all weeks together: literal bounds that reach the scan."""
+        return tables(name).where(F.col("start_time").between(ntz_literal(first), ntz_literal(last)))
+
+    up_peaks = hourly_peaks(samples_by_period(in_range("up_sg_util_facts"), days), UPSTREAM_GROUP, by)
+    down_peaks = hourly_peaks(samples_by_period(in_range("down_sg_util_facts"), days), DOWNSTREAM_GROUP, by)
     config = tables("up_channel_config")
     readings = latest_day_by_period(tables("cm_scq_up_day_facts"), periods)
     counts = modem_counts(readings, config, tables("cm_attributes"), by)

@@ -18,6 +18,7 @@ from cablescope.functions.joins import anti_join_null_safe
 from cablescope.operators import health as H
 from cablescope.operators.filters import day_slice
 from cablescope.operators.topology import topology_audit
+from cablescope.session import replaced
 from cablescope.sinks.documents import document_id
 from cablescope.sources.tables import Tables
 
@@ -120,13 +121,10 @@ def run_daily_health(
 
     tables = Tables(spark, tables_dir)
     ranking = node_health_range(tables, day)
-    ranking.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "ptime").parquet(f"{out_dir}/node_health")
-    stored = spark.read.parquet(f"{out_dir}/node_health").where(
-        F.col("ptime").cast("date") == F.lit(str(day)).cast("date"))
-    write_documents(health_documents(stored.withColumn("ptime", F.col("ptime").cast("date"))),
+    stored = replaced(ranking.drop("ptime"), f"{out_dir}/node_health/ptime={day}")
+    write_documents(health_documents(stored.withColumn("ptime", F.lit(str(day)).cast("date"))),
                     target=None if sender else f"{out_dir}/health_documents",
-                    partition_col="day", sender=sender)
+                    partition_col="day", sender=sender, periods=[str(day)])
     try:
         topology_audit(tables("channel_to_cmts_fiber_node")).withColumn(
             "day", F.lit(str(day)).cast("date")).write.mode("overwrite").option(
@@ -134,9 +132,8 @@ def run_daily_health(
     except Exception as exc:  # the audit reports; it never fails the health run
         spark.createDataFrame([(str(day), repr(exc))], "day string, error string").write.mode(
             "append").json(f"{out_dir}/topology_audit_errors")
-    health_run_metrics(tables, day).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_dir}/run_metrics")
-    return stored.drop("ptime")
+    replaced(health_run_metrics(tables, day).drop("day"), f"{out_dir}/run_metrics/day={day}")
+    return stored
 
 
 def days_between(first, last) -> list[str]:

@@ -42,6 +42,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replaced(rows: DataFrame, folder: str) -> DataFrame:
+    """Write one partition's folder anew, also if it is now empty, and read it back."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session for local runs and tests (UTC, adaptive execution, no UI)."""
     builder = (

@@ -46,13 +46,15 @@ def write_documents(
     partition_col: str | None = None,
     sender: Callable[[list[tuple[str, str]]], None] | None = None,
     batch_size: int = 500,
+    periods: Sequence[str] = (),
 ) -> None:
     """Publish ``df`` as documents.
 
     With ``target``: NDJSON lines ``{"_id": ..., "document": {...}}`` under
     ``target``; with ``partition_col`` each period is its own folder and a
     rerun replaces only the periods it writes; without it the target must
-    not exist yet. With ``sender``: batches of
+    not exist yet. ``periods`` names the periods that ``df`` is complete for:
+    each is replaced even if ``df`` has no rows for it. With ``sender``: batches of
     (id, json) pairs from every partition; ``sender`` must raise on failure.
     """
     keep = [partition_col] if partition_col else []
@@ -64,6 +66,11 @@ def write_documents(
         raise ValueError("give a target folder or a sender")
     line = F.format_string('{"_id":"%s","document":%s}', F.col("_id"), F.col("document"))
     out = docs.select(line.alias("value"), *keep)
+    for period in periods:
+        (out.where(F.col(partition_col).cast("string") == period).drop(partition_col)
+         .write.mode("overwrite").text(f"{target}/{partition_col}={period}"))
+    if periods:
+        return
     if partition_col:
         # Replaces only the periods present in ``df``; other periods stay untouched.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cablescope.functions.expressions import nan_to_null
 from cablescope.schemas import TABLES, TableSpec
@@ -33,33 +32,17 @@ def conform(df: DataFrame, spec: TableSpec, nan_as_null: bool = True) -> DataFra
     return df.select(*cols)
 
 
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def clear_schema_cache() -> None:
-    """Forget the file schemas seen so far (after files were replaced with other columns)."""
-    _FILE_SCHEMAS.clear()
-
-
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, nan_as_null: bool = True,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read ``<tables_dir>/<name>.<fmt>`` (a file or a folder) with its declared schema.
 
-    The file's own schema is inferred (and the required columns checked) on
-    the first read of a path; later reads of the same path reuse it, which
-    saves reading file footers on every scan a report plans.
+    The columns are checked on every read, so a file that was replaced and lost
+    one fails instead of giving NULLs.
     """
-    spec = TABLES[name]
     path = f"{tables_dir.rstrip('/')}/{name}.{fmt}"
-    known = _FILE_SCHEMAS.get((path, fmt))
-    if known is None:
-        raw = spark.read.format(fmt).load(path)
-        out = conform(raw, spec, nan_as_null)
-        _FILE_SCHEMAS[(path, fmt)] = raw.schema
-        return out
-    return conform(spark.read.format(fmt).schema(known).load(path), spec, nan_as_null)
+    return conform(spark.read.format(fmt).load(path), TABLES[name], nan_as_null)
 
 
 def read_jdbc(

@@ -2,7 +2,7 @@ WITH hp AS (
   SELECT hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time) AS hour_start,
          max(CASE WHEN isnan(scqam_utilization) THEN NULL ELSE scqam_utilization END) AS peak_util,
          max(start_time) AS last_sample
-  FROM up_sg_util_facts GROUP BY hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time)
+  FROM up_sg_util_facts WHERE start_time IS NOT NULL GROUP BY hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time)
 ),
 wk AS (
   SELECT hub_id, cmts_id, cable_mac, sg_id, CAST(date_trunc('week', hour_start) AS DATE) AS week_start,
@@ -18,7 +18,7 @@ f AS (
   FROM wk WHERE us_max_util IS NOT NULL GROUP BY hub_id, cmts_id, cable_mac, sg_id
 )
 SELECT hub_id, cmts_id, cable_mac, sg_id, weeks, slope, intercept,
-       CASE WHEN slope > 0 AND ceil(round((100 - intercept) / slope, 6)) > last_x
+       CASE WHEN slope > 1e-9 AND (100 - intercept) / slope < 416000 AND ceil(round((100 - intercept) / slope, 6)) > last_x
             THEN CAST(DATE '2026-01-05' + CAST(7 * ceil(round((100 - intercept) / slope, 6)) AS INTEGER) AS DATE)
        END AS eta_week
 FROM f WHERE weeks >= 3

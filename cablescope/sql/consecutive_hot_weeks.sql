@@ -2,7 +2,7 @@ WITH hp AS (
   SELECT hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time) AS hour_start,
          max(CASE WHEN isnan(scqam_utilization) THEN NULL ELSE scqam_utilization END) AS peak_util,
          max(start_time) AS last_sample
-  FROM up_sg_util_facts GROUP BY hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time)
+  FROM up_sg_util_facts WHERE start_time IS NOT NULL GROUP BY hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time)
 ),
 wk AS (
   SELECT hub_id, cmts_id, cable_mac, sg_id, CAST(date_trunc('week', hour_start) AS DATE) AS week_start,

@@ -165,7 +165,7 @@ def test_risk_model_beats_chance_on_held_out_days(spark, sf001):
 def test_peak_forecast_matches_weighted_mean_by_hand(spark, sf001):
     import datetime as dt
 
-    got = {(_key(r, 4), r.weekday, r.hour): r for r in jobs.sg_peak_forecast(spark, sf001, weeks=3).collect()}
+    got = {(_key(r, 4), r.weekday, r.hour): r for r in jobs.sg_peak_forecast(spark, sf001).collect()}
     peaks = duck(sf001).execute("""
         SELECT hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time) AS h,
                max(CASE WHEN isnan(scqam_utilization) THEN NULL ELSE scqam_utilization END) AS p
@@ -180,8 +180,7 @@ def test_peak_forecast_matches_weighted_mean_by_hand(spark, sf001):
     groups: dict = {}
     for hub, cmts, mac, sg, h, p in peaks:
         age = (last - monday(h)).days // 7
-        if age < 3:
-            groups.setdefault(((hub, cmts, mac, sg), h.weekday() + 1, h.hour), []).append((0.5 ** age, p))
+        groups.setdefault(((hub, cmts, mac, sg), h.weekday() + 1, h.hour), []).append((0.5 ** age, p))
     assert set(got) == set(groups)
     for key, items in groups.items():
         r = got[key]
@@ -191,19 +190,17 @@ def test_peak_forecast_matches_weighted_mean_by_hand(spark, sf001):
         assert r.weeks_used == len(items)
 
 
-def test_segments_settle_on_a_long_chain_and_refuse_partial_results(spark):
+def test_segments_settle_on_a_long_chain(spark):
     from cablescope.operators.topology import fiber_node_segments
     from cablescope.schemas import TABLES
 
-    # a chain n00 - n01 - ... - n19 where each channel feeds two neighbouring nodes, plus a lone node
-    rows = [("C1", f"ch{i}", f"n{i:02d}") for i in range(20)]
-    rows += [("C1", f"ch{i}", f"n{i + 1:02d}") for i in range(19)]
+    # a chain n000 - n001 - ... - n999 where each channel feeds two neighbouring nodes, plus a lone node
+    rows = [("C1", f"ch{i}", f"n{i:03d}") for i in range(1000)]
+    rows += [("C1", f"ch{i}", f"n{i + 1:03d}") for i in range(999)]
     rows += [("C2", "chx", "z1"), ("C2", "chx", None)]
     node_map = spark.createDataFrame(rows, TABLES["channel_to_cmts_fiber_node"].schema)
-    got = {r.fiber_node: (r.segment_id, r.segment_size) for r in fiber_node_segments(node_map, spark).collect()}
-    assert got == {**{f"n{i:02d}": ("n00", 20) for i in range(20)}, "z1": ("z1", 1)}
-    with pytest.raises(RuntimeError):
-        fiber_node_segments(node_map, spark, max_rounds=2).collect()
+    got = {r.fiber_node: (r.segment_id, r.segment_size) for r in fiber_node_segments(node_map).collect()}
+    assert got == {**{f"n{i:03d}": ("n000", 1000) for i in range(1000)}, "z1": ("z1", 1)}
 
 
 @settings(max_examples=5, deadline=None)

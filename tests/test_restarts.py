@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -121,8 +122,16 @@ def test_landing_rerun_and_resume(spark, sf0001, workdir):
         assert spark.read.parquet(os.path.join(out, name)).count() == n
     again = jobs.load_source_tables(spark, sf0001, out)
     assert rows(again, cols) == first
-    resumed = jobs.load_source_tables(spark, sf0001, out, resume=True)
-    assert rows(resumed, cols) == first
+    named = jobs.load_source_tables(spark, sf0001, out, run="monday")
+    assert rows(named, cols) == first
+    # The same run skips what it has landed; the next one takes rows that came since.
+    more = tempfile.mkdtemp(dir=workdir)
+    for name in total:
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        (table.unionByName(table.limit(2)) if name == "cm_attributes" else table).write.parquet(f"{more}/{name}.parquet")
+    assert rows(jobs.load_source_tables(spark, more, out, run="monday"), cols) == first
+    later = jobs.load_source_tables(spark, more, out, run="tuesday").where("table_name = 'cm_attributes'").first()
+    assert later.row_count == total["cm_attributes"] + 2
 
 
 def test_snapshot_merge_equals_batch_history(spark, sf001):
