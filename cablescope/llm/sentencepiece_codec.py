@@ -10,6 +10,7 @@ parity is checked for every text without encoding it twice.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Texts are encoded in slices of about this many bytes; a worker forgets its pieces beyond ``KEPT``.
-SLICE_BYTES, KEPT = 2 << 20, 800_000
+SLICE_BYTES, KEPT = 1 << 20, 250_000
+#: Threads that encode a batch; each keeps memory of its own.
+THREADS = 2
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -116,6 +119,7 @@ class Codec:
     """Encodes and decodes texts with one model; remembers the ids of pieces."""
 
     def __init__(self, data: bytes) -> None:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         import sentencepiece
 
         self.model = SentencePieceModel.parse(data)
