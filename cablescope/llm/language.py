@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablescope.llm.text import as_bytes
+from cablescope.llm.text import as_bytes, small
+from cablescope.session import stored
 
 #: Trust in a declared language, documents that a smoothing prior weighs, and the prior of "none of the languages".
 DECLARED, SMOOTHING, UNKNOWN = 0.9, 20.0, 0.01
@@ -37,17 +38,23 @@ def triples(text: bytes) -> np.ndarray:
     return code[(a[:-2] > 0).astype(np.int8) + (a[1:-1] > 0) + (a[2:] > 0) >= 2]
 
 
+def slices(text: bytes) -> Iterator[bytes]:
+    """The text in parts that share two bytes, so that every triple is in one of them."""
+    return (text[at:at + SLICE_BYTES + 2] for at in range(0, len(text), SLICE_BYTES))
+
+
 def letter_model(docs: DataFrame, text: Column, declared: Column, languages: Sequence[str]) -> np.ndarray:
     """Log probabilities of letter triples (languages + 1 rows; the last fits any letters alike)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), LETTERS ** 3), np.int64)
-        for batch in batches:
+        for batch in small(batches):
             groups: dict[int, list[bytes]] = {}
             for k, x in zip(batch.column(1).to_pylist(), as_bytes(batch.column(0))):
                 groups.setdefault(k, []).append(x)
             for k, texts in groups.items():
-                total[k] += np.bincount(triples(b"  ".join(texts)), minlength=LETTERS ** 3)
+                for part in slices(b"  ".join(texts)):
+                    total[k] += np.bincount(triples(part), minlength=LETTERS ** 3)
         k, code = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(code), pa.array(total[k, code])], names=["k", "code", "n"])
 
@@ -102,8 +109,8 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
         for t in texts:
             t = (t or "").encode()
             total, size = np.zeros(n + 1), 0
-            for at in range(0, len(t), SLICE_BYTES):  # long texts in slices that share two bytes
-                codes = triples(t[at:at + SLICE_BYTES + 2])
+            for part in slices(t):
+                codes = triples(part)
                 total += model.value[codes].sum(0, dtype=np.float64)
                 size += len(codes)
             found.append(total * WEIGHT if size or t.translate(_LETTER).strip(b"\0") else None)
@@ -115,7 +122,8 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
     best = F.array_position(F.slice("__fit", 1, n), F.array_max(F.slice("__fit", 1, n))).cast("int") - 1
     suffix = F.when(F.col("__host").contains("."), F.substring_index("__host", ".", -1))
     priors = host_priors(marked.where("__fit IS NOT NULL").select(F.col("__host").alias("host"), suffix.alias("suffix"), best.alias("best")), n)
-    priors = priors.select(F.col("host").alias("__h"), F.col("prior").alias("__prior"))
+    # Stored, its size is known before the join: while it is small, the texts need no shuffle.
+    priors = stored(priors, "host-priors").select(F.col("host").alias("__h"), F.col("prior").alias("__prior"))
     joined = marked.join(priors, F.col("__host").eqNullSafe(F.col("__h")), "left")
 
     def weigh(k: int) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cablescope.llm.text import as_bytes
+from cablescope.llm.text import as_bytes, small
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -222,7 +222,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", keep: tuple
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in batches:
+        for batch in small(batches):
             texts, start, size = as_bytes(batch.column(batch.num_columns - 1)), 0, 0
             for k, text in enumerate(texts):
                 size += len(text)
@@ -237,6 +237,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", keep: tuple
                     [*kept, lists, pa.array(np.diff(offsets)), pa.array(same), pa.array(restored, pa.bool_())],
                     names=schema.names)
                 start, size = k + 1, 0
+        codec.forget()  # the worker may go on with other work
 
     return rows.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablescope.functions.components import connected_components
-from cablescope.llm.text import as_bytes, forest
+from cablescope.llm.text import as_bytes, forest, small
 from cablescope.session import stored
 
 #: Fingerprints compared at once on either side; shingles hashed at once.
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
     """``(id, fingerprint)`` as longs for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [fingerprint(text, shingle) for text in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["id", "fingerprint"])
 

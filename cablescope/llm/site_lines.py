@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablescope.session import stored
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -45,7 +47,8 @@ def drop_common_lines(docs: DataFrame, site_col: str = "source", text_col: str =
     if nothing is left of the text. A NULL site is a site of its own; a NULL
     text stays NULL. ``dropped_col`` names a column for the number of lines cut.
     """
-    found = common_lines(docs, site_col, text_col, ratio, min_pages).select(
+    # Stored, its size is known before the join: while it is small, the texts need no shuffle.
+    found = stored(common_lines(docs, site_col, text_col, ratio, min_pages), "common-lines").select(
         F.col("site").alias("__site"), F.col("common").alias("__common"))
     joined = docs.join(found, docs[site_col].eqNullSafe(F.col("__site")), "left")
     lines = _lines(docs[text_col])
