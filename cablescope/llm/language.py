@@ -13,8 +13,8 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ WEIGHT = 1 / 3
 LETTERS = 64
 #: A to Z as 1 to 26, bytes of other letters above, all else 0.
 _LETTER = bytes(b - 64 if 65 <= b <= 90 else b - 96 if 97 <= b <= 122 else 27 + b % 37 if b >= 128 else 0 for b in range(256))
-SLICE_BYTES = 1 << 20
+#: Texts are scored in parts of about this size, which stay in a processor's cache.
+SLICE_BYTES = 1 << 17
 
 
 def triples(text: bytes) -> np.ndarray:
@@ -43,6 +44,44 @@ def slices(text: bytes) -> Iterator[bytes]:
     return (text[at:at + SLICE_BYTES + 2] for at in range(0, len(text), SLICE_BYTES))
 
 
+def scores(texts: Sequence[bytes], model: np.ndarray) -> np.ndarray:
+    """How well each row of ``model`` fits each text; NaN for texts without letters.
+
+    Many short texts are scored in one go, long ones in slices. Every part
+    stands between blanks, which count as the ends of its words.
+    """
+    found, letters = np.zeros((len(texts), len(model))), np.zeros(len(texts), np.int64)
+    rows: list[int] = []
+    parts: list[bytes] = []
+    size = 0
+
+    def add() -> None:
+        a = np.frombuffer((b"  " + b"  ".join(parts) + b"   ").translate(_LETTER), np.uint8)
+        starts = np.cumsum([0, *(len(x) + 2 for x in parts[:-1])])
+        seen = (a > 0).astype(np.int8)
+        a = a.astype(np.int32)
+        code = (a[:-2] * LETTERS + a[1:-1]) * LETTERS + a[2:]
+        code[seen[:-2] + seen[1:-1] + seen[2:] < 2] = 0  # of three blanks, which count for nothing
+        for k, row in enumerate(model):
+            fit = row[code]
+            fit[code == 0] = 0
+            np.add.at(found[:, k], rows, np.add.reduceat(fit, starts, dtype=np.float64))
+        np.add.at(letters, rows, np.add.reduceat(seen, starts, dtype=np.int64))
+
+    for k, text in enumerate(texts):
+        for part in slices(text):
+            rows.append(k)
+            parts.append(part)
+            size += len(part)
+            if size >= SLICE_BYTES:
+                add()
+                rows, parts, size = [], [], 0
+    if parts:
+        add()
+    found[letters == 0] = np.nan
+    return found
+
+
 def letter_model(docs: DataFrame, text: Column, declared: Column, languages: Sequence[str]) -> np.ndarray:
     """Log probabilities of letter triples (languages + 1 rows; the last fits any letters alike)."""
 
@@ -73,7 +112,8 @@ def host_priors(docs: DataFrame, languages: int) -> DataFrame:
     """``(host, prior)`` from ``(host, suffix, best)``; ``best`` is the language number that fits the text best."""
     counts = [F.sum((F.col("best") == k).cast("long")).cast("double").alias(f"n{k}") for k in range(languages)]
     names = [f"n{k}" for k in range(languages)]
-    hosts = docs.groupBy("host", "suffix").agg(*counts)
+    # Stored, as it is read three times and each would score all texts anew.
+    hosts = stored(docs.groupBy("host", "suffix").agg(*counts), "host-languages")
     suffixes = hosts.groupBy("suffix").agg(*[F.sum(n).alias(f"s{n}") for n in names]).withColumnRenamed("suffix", "x")
     every = np.array([x or 0.0 for x in hosts.agg(*[F.sum(n) for n in names]).first()])
     every = (every + 1) / (every.sum() + languages)
@@ -101,20 +141,14 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
     text = docs[text_col]
     declared, host = (F.col(c) if isinstance(c, str) else c for c in (declared, host))
     n = len(languages)
-    model = docs.sparkSession.sparkContext.broadcast(letter_model(docs, text, declared, languages).T.copy())
-
-    @F.pandas_udf("array<double>")
-    def fit(texts: pd.Series) -> pd.Series:
-        found = []
-        for t in texts:
-            t = (t or "").encode()
-            total, size = np.zeros(n + 1), 0
-            for part in slices(t):
-                codes = triples(part)
-                total += model.value[codes].sum(0, dtype=np.float64)
-                size += len(codes)
-            found.append(total * WEIGHT if size or t.translate(_LETTER).strip(b"\0") else None)
-        return pd.Series(found, dtype=object)
+    model = docs.sparkSession.sparkContext.broadcast(letter_model(docs, text, declared, languages))
+
+    @F.arrow_udf("array<double>")
+    def fit(texts: pa.Array) -> pa.Array:
+        parts = [scores(as_bytes(texts.slice(at, 500)), model.value) * WEIGHT for at in range(0, len(texts), 500)]
+        found = np.concatenate(parts) if parts else np.zeros((0, n + 1))
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), n + 1).cast(pa.list_(pa.float64()))
+        return pc.if_else(pa.array(np.isnan(found[:, 0])), pa.scalar(None, lists.type), lists)
 
     known = F.array(*[F.lit(x) for x in languages])
     stated = F.coalesce(F.array_position(known, F.lower(declared)), F.lit(0)).cast("int")
