@@ -109,8 +109,8 @@ def letter_model(docs: DataFrame, text: Column, declared: Column, languages: Seq
 
 
 def host_priors(docs: DataFrame, languages: int) -> DataFrame:
-    """``(host, prior)`` from ``(host, suffix, best)``; ``best`` is the language number that fits the text best."""
-    counts = [F.sum((F.col("best") == k).cast("long")).cast("double").alias(f"n{k}") for k in range(languages)]
+    """``(host, prior)`` from ``(host, suffix, best)``; ``best`` is the language number that fits the text best, or NULL."""
+    counts = [F.count_if(F.col("best") == k).cast("double").alias(f"n{k}") for k in range(languages)]
     names = [f"n{k}" for k in range(languages)]
     # Stored, as it is read three times and each would score all texts anew.
     hosts = stored(docs.groupBy("host", "suffix").agg(*counts), "host-languages")
@@ -155,7 +155,7 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
     marked = docs.select("*", fit(text).alias("__fit"), host.alias("__host"), stated.alias("__stated"))
     best = F.array_position(F.slice("__fit", 1, n), F.array_max(F.slice("__fit", 1, n))).cast("int") - 1
     suffix = F.when(F.col("__host").contains("."), F.substring_index("__host", ".", -1))
-    priors = host_priors(marked.where("__fit IS NOT NULL").select(F.col("__host").alias("host"), suffix.alias("suffix"), best.alias("best")), n)
+    priors = host_priors(marked.select(F.col("__host").alias("host"), suffix.alias("suffix"), best.alias("best")), n)
     # Stored, its size is known before the join: while it is small, the texts need no shuffle.
     priors = stored(priors, "host-priors").select(F.col("host").alias("__h"), F.col("prior").alias("__prior"))
     joined = marked.join(priors, F.col("__host").eqNullSafe(F.col("__h")), "left")

@@ -28,7 +28,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Texts are encoded in slices of about this many bytes; a worker forgets its pieces beyond ``KEPT``.
-SLICE_BYTES, KEPT = 1 << 20, 250_000
+SLICE_BYTES, KEPT = 1 << 18, 250_000
 #: Threads that encode a batch; each keeps memory of its own.
 THREADS = 2
 
@@ -222,7 +222,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", keep: tuple
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in small(batches):
+        for batch in small(batches, 200):
             texts, start, size = as_bytes(batch.column(batch.num_columns - 1)), 0, 0
             for k, text in enumerate(texts):
                 size += len(text)
@@ -237,7 +237,10 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", keep: tuple
                     [*kept, lists, pa.array(np.diff(offsets)), pa.array(same), pa.array(restored, pa.bool_())],
                     names=schema.names)
                 start, size = k + 1, 0
-        codec.forget()  # the worker may go on with other work
+        # The worker may go on with other work: it gives back the memory of this one.
+        batch = texts = part = kept = lists = ids = restored = None
+        codec.forget()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
