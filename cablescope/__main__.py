@@ -16,6 +16,7 @@ import inspect
 import sys
 
 from cablescope import jobs
+from cablescope.sources.tables import Tables
 
 
 def reports() -> dict[str, object]:
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    run.add_argument("--landed", action="store_true", help="tables_dir was written by load_source_tables")
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
 
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"cablescope {args.report}").getOrCreate()
-    result = fn(spark, args.tables_dir, **params)
+    result = fn(spark, Tables(spark, args.tables_dir, layout="landed") if args.landed else args.tables_dir, **params)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -1,6 +1,7 @@
 """One callable per report: ``job(spark, tables_dir, **parameters) -> DataFrame``.
 
-``tables_dir`` holds the eleven telemetry tables as ``<name>.parquet``.
+``tables_dir`` holds the eleven telemetry tables as ``<name>.parquet``; reports
+and health jobs also take opened ``sources.tables.Tables``, such as landed ones.
 Defaults are the reporting periods the tables cover (January 2026); pass
 other values for other periods. Jobs that keep state (history, streams,
 landing) take an ``out_dir``; without one they use a fresh folder under the
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cablescope.functions.joins import anti_join_null_safe
 from cablescope.operators import health as H
 from cablescope.operators import inventory as I
 from cablescope.operators import quality as Q
@@ -25,7 +27,7 @@ from cablescope.plans import health as PH
 from cablescope.plans.feed import downstream_feed as _downstream_feed
 from cablescope.plans.partitioned import write_by_period
 from cablescope.session import replaced, run_folder, stored
-from cablescope.sources.tables import Tables
+from cablescope.sources.tables import Tables, opened
 
 AS_OF = "2026-01-26 06:00:00"
 DAY = "2026-01-25"
@@ -35,20 +37,26 @@ HISTORY_AS_OFS = (
 )
 
 
-def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+def _t(spark: SparkSession, tables_dir: str | Tables) -> Tables:
+    return opened(spark, tables_dir)
+
+
+def _week(spark, tables_dir, name: str, as_of) -> DataFrame:
+    """The samples that a report of the week up to ``as_of`` needs."""
+    end = C.parse_time(as_of)
+    return _t(spark, tables_dir).between(name, end - dt.timedelta(days=7), end)
 
 
 # ---- utilization -------------------------------------------------------------------------
 
 def upstream_utilization(spark, tables_dir, as_of=AS_OF, threshold=80.0) -> DataFrame:
     """Weekly upstream load per service group (hourly peaks, seven days to as_of)."""
-    return U.upstream_utilization(_t(spark, tables_dir).up_sg_util_facts, as_of, threshold)
+    return U.upstream_utilization(_week(spark, tables_dir, "up_sg_util_facts", as_of), as_of, threshold)
 
 
 def downstream_utilization(spark, tables_dir, as_of=AS_OF, threshold=80.0) -> DataFrame:
     """Weekly downstream load per MAC domain."""
-    return U.downstream_utilization(_t(spark, tables_dir).down_sg_util_facts, as_of, threshold)
+    return U.downstream_utilization(_week(spark, tables_dir, "down_sg_util_facts", as_of), as_of, threshold)
 
 
 def hourly_sg_peaks(spark, tables_dir) -> DataFrame:
@@ -126,7 +134,7 @@ def capacity_exhaustion_eta(spark, tables_dir, origin=FIRST_DAY) -> DataFrame:
 
 def approx_utilization_quantiles(spark, tables_dir, as_of=AS_OF) -> DataFrame:
     """Approximate p50/p95/p99 of the week's samples per service group."""
-    return U.approx_utilization_quantiles(_t(spark, tables_dir).up_sg_util_facts, as_of)
+    return U.approx_utilization_quantiles(_week(spark, tables_dir, "up_sg_util_facts", as_of), as_of)
 
 
 def sg_peak_forecast(spark, tables_dir) -> DataFrame:
@@ -234,10 +242,19 @@ def capacity_report(spark, tables_dir, as_of=AS_OF, threshold=80.0) -> DataFrame
     return C.capacity_report(_t(spark, tables_dir), as_of, threshold)
 
 
-def capacity_documents(spark, tables_dir, as_of=AS_OF) -> DataFrame:
-    """The weekly capacity report as search documents (mapped groups only)."""
+def capacity_documents(spark, tables_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The weekly capacity report as search documents (mapped groups only), written under ``out_dir``.
+
+    A rerun of a week replaces that week's documents.
+    """
+    from cablescope.sinks.documents import write_documents
+
     start, _ = C.report_period(as_of)
-    return C.capacity_documents(capacity_report(spark, tables_dir, as_of), start)
+    docs = stored(C.capacity_documents(capacity_report(spark, tables_dir, as_of), start), "capacity_documents")
+    write_documents(docs.withColumn("week", F.lit(str(start))),
+                    f"{out_dir or run_folder(spark, 'capacity_documents')}/capacity_documents",
+                    partition_col="week", periods=[str(start)])
+    return docs
 
 
 def capacity_history(
@@ -431,36 +448,30 @@ def topology_snapshot_diff(spark, tables_dir) -> DataFrame:
 
 
 def channel_node_history(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
-    """Validity intervals of every channel-to-node mapping, merged snapshot by snapshot.
+    """Validity intervals of every channel-to-node mapping, kept in a history table.
 
-    The history table under ``out_dir`` is stored in versions, one per merged
-    snapshot; a rerun merges only snapshots newer than the stored history,
-    so replaying a snapshot changes nothing.
+    A run merges all snapshots that the history under ``out_dir`` lacks, also
+    those older than its newest one, in one plan, and stores a new version.
+    Replaying snapshots changes nothing.
     """
     from pyspark.errors import AnalysisException
 
     out_dir = out_dir or run_folder(spark, "channel_node_history")
     phy = _t(spark, tables_dir).channel_to_phy_fiber_node
-    empty = spark.createDataFrame([], TP.channel_node_history(phy).schema)
+    phy = phy.where(F.col("last_update_time").isNotNull())
+    schema = TP.channel_node_history(phy).schema
     try:
-        versions = sorted(int(r[0]) for r in spark.read.parquet(f"{out_dir}/history")
-                          .select("version").distinct().collect())
+        version = spark.read.parquet(f"{out_dir}/history").agg(F.max("version")).first()[0] or 0
     except AnalysisException:
-        versions = []
-    history = (spark.read.parquet(f"{out_dir}/history/version={versions[-1]}")
-               if versions else empty)
-    merged_up_to = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).collect()[0][0]
-    snapshots = [r[0] for r in phy.select("last_update_time").where(
-        F.col("last_update_time").isNotNull()).distinct().orderBy("last_update_time").collect()]
-    version = versions[-1] if versions else 0
-    for t in snapshots:
-        if merged_up_to is not None and t <= merged_up_to:
-            continue
-        history = TP.merge_snapshot(history, phy.where(F.col("last_update_time") == F.lit(t)))
-        version += 1
-        history.write.mode("overwrite").parquet(f"{out_dir}/history/version={version}")
-        history = spark.read.parquet(f"{out_dir}/history/version={version}")
-    return history.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
+        version = 0
+    if version:
+        history = spark.read.schema(schema).parquet(f"{out_dir}/history/version={version}")
+        seen = TP.observed_mappings(history, spark.read.parquet(f"{out_dir}/snapshots/version={version}"))
+        if anti_join_null_safe(phy, seen, seen.columns).isEmpty():
+            return history
+        phy = phy.select(*seen.columns).unionByName(seen)
+    replaced(TP.cmts_snapshots(phy), f"{out_dir}/snapshots/version={version + 1}")
+    return replaced(TP.channel_node_history(phy), f"{out_dir}/history/version={version + 1}")
 
 
 def _split_samples(spark, tables_dir, out_dir: str) -> DataFrame:

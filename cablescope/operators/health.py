@@ -81,15 +81,35 @@ def modem_day_summary(statuses: DataFrame, max_rows: int = 8) -> DataFrame:
     distinct readings, and modem-days above ``max_rows`` are dropped. With
     map-side partial aggregation no task ever holds all rows of one MAC.
     """
-    summary = statuses.where(F.col("cm_mac").isNotNull()).groupBy("cm_mac", "ptime").agg(
+    return kept_modems(_modem_days(statuses), max_rows)
+
+
+def _modem_days(statuses: DataFrame, *more: Column) -> DataFrame:
+    return statuses.groupBy("cm_mac", "ptime").agg(
         F.count(F.lit(1)).alias("readings"),
         _label(F.max(_rank(F.col("channel_status")))).alias("category"),
         F.when(F.bool_or(~F.col("partial_service").eqNullSafe(F.lit(NO_PARTIAL))), F.lit("Present"))
         .otherwise(F.lit(NO_PARTIAL)).alias("partial_service"),
         F.min("channel_name").alias("channel_name"),
         F.max("tx_max").alias("tx_max"),
+        *more,
     )
-    return summary.where(F.col("readings") <= max_rows).drop("readings")
+
+
+def modem_days(readings: DataFrame, first: DayLike, last: DayLike | None = None) -> DataFrame:
+    """One summary per modem and day, clones and the NULL modem included.
+
+    ``readings`` counts the distinct readings, ``fact_rows`` all of them, so
+    both the classification and the run metrics follow from these rows.
+    """
+    facts = day_slice(readings, first, last).groupBy(*DAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return _modem_days(channel_health_status(facts), F.sum("copies").alias("fact_rows"))
+
+
+def kept_modems(days: DataFrame, max_rows: int = 8) -> DataFrame:
+    """The modem-days that get a category: no clones, no NULL modem."""
+    kept = days.where(F.col("cm_mac").isNotNull() & (F.col("readings") <= max_rows))
+    return kept.select("cm_mac", "ptime", "category", "partial_service", "channel_name", "tx_max")
 
 
 def status_rows(status: DataFrame, first: DayLike, last: DayLike | None = None) -> DataFrame:
@@ -191,7 +211,11 @@ def node_health(
     last: DayLike | None = None,
 ) -> DataFrame:
     """Node ranking per day over [first, last], with ``ptime``."""
-    classified = classified_modems(readings, status, first, last)
+    return rank_nodes(classified_modems(readings, status, first, last), node_map)
+
+
+def rank_nodes(classified: DataFrame, node_map: DataFrame) -> DataFrame:
+    """Node ranking per day from classified modems, with ``ptime``."""
     counts = node_category_counts(modem_worst_category(classified, node_map))
     return score_nodes(counts).select("ptime", *REPORT_COLUMNS)
 

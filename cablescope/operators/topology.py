@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablescope.functions.components import connected_components
-from cablescope.functions.joins import anti_join_null_safe, semi_join_null_safe
+from cablescope.functions.joins import semi_join_null_safe
 
 MAPPING = ("cmts_id", "channel_name", "fiber_node", "direction")
 
@@ -110,23 +110,18 @@ def channel_node_history(phy: DataFrame) -> DataFrame:
                        F.col("valid_to").isNull().alias("is_current"))
 
 
-def merge_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge one snapshot (rows of a single ``last_update_time``) into a history table.
+def cmts_snapshots(phy: DataFrame) -> DataFrame:
+    """The snapshot times ``t`` of each CMTS."""
+    return phy.select("cmts_id", F.col("last_update_time").alias("t")).where("t IS NOT NULL").distinct()
 
-    For CMTSs present in the snapshot, open intervals of absent mappings are
-    closed at the snapshot time and new mappings open an interval; other
-    CMTSs are untouched. Snapshots are merged in time order. Replaying the
-    latest merged snapshot changes nothing, since every mapping it holds is
-    already open and every other one already closed.
+
+def observed_mappings(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The snapshot rows that ``history`` was built from, one per mapping and time.
+
+    ``history`` is a result of ``channel_node_history``, ``snapshots`` one of
+    ``cmts_snapshots`` for the same rows.
     """
-    snap = snapshot.select(*MAPPING, F.col("last_update_time").alias("t")).distinct()
-    t = snap.agg(F.max("t")).scalar()
-    current = semi_join_null_safe(
-        history.where(F.col("is_current")), snap.select("cmts_id").distinct(), ["cmts_id"])
-    to_close = anti_join_null_safe(current, snap, list(MAPPING))
-    closed = to_close.withColumn("valid_to", t).withColumn("is_current", F.lit(False))
-    untouched = anti_join_null_safe(history, to_close, [*MAPPING, "valid_from"])
-    opened = anti_join_null_safe(snap.select(*MAPPING), current, list(MAPPING)).select(
-        *MAPPING, t.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(True).alias("is_current"))
-    return untouched.unionByName(closed).unionByName(opened)
+    seen = snapshots.select(F.col("cmts_id").alias("s_cmts"), "t")
+    held = (F.col("cmts_id").eqNullSafe(F.col("s_cmts")) & (F.col("t") >= F.col("valid_from"))
+            & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to"))))
+    return history.join(seen, held).select(*MAPPING, F.col("t").alias("last_update_time"))

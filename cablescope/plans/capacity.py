@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cablescope.functions.expressions import group_label, ntz_literal, truncate_to_int
+from cablescope.functions.expressions import date_literal, group_label, truncate_to_int
 from cablescope.functions.joins import join_null_safe
-from cablescope.operators.filters import drop_unmapped, fill_defaults
+from cablescope.operators.filters import date_range, drop_unmapped, fill_defaults
 from cablescope.operators.inventory import (
     downstream_channel_count,
     downstream_modem_count,
@@ -88,11 +88,12 @@ def capacity_report(tables: Tables, as_of: str | dt.datetime, threshold: float =
     """Weekly capacity report; utilization rows decide which groups appear."""
     start, end = report_period(as_of)
     t = parse_time(as_of)
+    week = (t - dt.timedelta(days=7), t)
     config = tables("up_channel_config")
     counts = modem_counts(latest_day(tables("cm_scq_up_day_facts")), config, tables("cm_attributes"))
     return _assemble(
-        up=upstream_utilization(tables("up_sg_util_facts"), t, threshold),
-        down=downstream_utilization(tables("down_sg_util_facts"), t, threshold),
+        up=upstream_utilization(tables.between("up_sg_util_facts", *week), t, threshold),
+        down=downstream_utilization(tables.between("down_sg_util_facts", *week), t, threshold),
         profile=modem_profile_mix(latest_day(tables("cm_data_day_facts"))),
         ds_channels=downstream_channel_count(tables("down_channel_config")),
         topology=service_group_topology(config, tables("channel_to_phy_fiber_node")),
@@ -161,19 +162,25 @@ def capacity_history(
 
     def in_range(name: str) -> DataFrame:
         """Samples of all weeks together: literal bounds that reach the scan."""
-        return tables(name).where(F.col("start_time").between(ntz_literal(first), ntz_literal(last)))
+        return tables.between(name, first, last)
+
+    def recent(name: str) -> DataFrame:
+        """Daily facts from the latest day that the first week sees to the end of the last week."""
+        facts = tables(name).where(F.col("ptime") <= date_literal(last.date()))
+        seen = facts.where(F.col("ptime") <= date_literal(min(map(parse_time, as_ofs)).date()))
+        return facts.where(F.col("ptime") >= seen.agg(F.coalesce(F.max("ptime"), date_literal("0001-01-01"))).scalar())
 
     up_peaks = hourly_peaks(samples_by_period(in_range("up_sg_util_facts"), days), UPSTREAM_GROUP, by)
     down_peaks = hourly_peaks(samples_by_period(in_range("down_sg_util_facts"), days), DOWNSTREAM_GROUP, by)
     config = tables("up_channel_config")
-    readings = latest_day_by_period(tables("cm_scq_up_day_facts"), periods)
+    readings = latest_day_by_period(recent("cm_scq_up_day_facts"), periods)
     counts = modem_counts(readings, config, tables("cm_attributes"), by)
-    minislot_rows = tables("up_util_facts").join(days.drop("as_of"), F.col("ptime") == F.col("day"))
+    minislot_rows = date_range(tables("up_util_facts"), first.date(), last.date()).join(days.drop("as_of"), F.col("ptime") == F.col("day"))
     minislot = group_minislot_peak(channel_minislot_peak(minislot_rows, None, None, by), config, by)
     return _assemble(
         up=summarize_hours(up_peaks, UPSTREAM_GROUP, "us", threshold, by),
         down=summarize_hours(down_peaks, DOWNSTREAM_GROUP, "ds", threshold, by),
-        profile=modem_profile_mix(latest_day_by_period(tables("cm_data_day_facts"), periods), by),
+        profile=modem_profile_mix(latest_day_by_period(recent("cm_data_day_facts"), periods), by),
         ds_channels=downstream_channel_count(tables("down_channel_config")),
         topology=service_group_topology(config, tables("channel_to_phy_fiber_node")),
         uchc=upstream_channel_count(config),

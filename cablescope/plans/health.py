@@ -14,13 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablescope.functions.joins import anti_join_null_safe
+from cablescope.functions.joins import join_null_safe
 from cablescope.operators import health as H
 from cablescope.operators.filters import day_slice
 from cablescope.operators.topology import topology_audit
-from cablescope.session import replaced
+from cablescope.session import replaced, stored
 from cablescope.sinks.documents import document_id
-from cablescope.sources.tables import Tables
+from cablescope.sources.tables import Tables, opened
 
 DOCUMENT_FIELDS = (
     ("fiber_node", "FIBER_NODE"), ("cmts_id", "CMTS_ID"), ("good", "Good"), ("warning", "Warning"),
@@ -58,58 +58,56 @@ def health_documents(ranking: DataFrame) -> DataFrame:
     )
 
 
-def health_run_metrics(tables: Tables, first, last=None) -> DataFrame:
+def classify_days(tables: Tables, first, last=None) -> tuple[DataFrame, DataFrame]:
+    """(modem-days, classified modems) of [first, last], both stored.
+
+    The readings are scanned once for the ranking and the metrics together.
+    """
+    days = stored(H.modem_days(tables("cm_scq_up_day_facts"), first, last), "modem-days")
+    status = H.status_rows(tables("cm_status_day_facts"), first, last)
+    return days, stored(H.classify(H.kept_modems(days), status), "classified-modems")
+
+
+def health_run_metrics(tables: Tables, first, last=None, classes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Data counts of the daily health run, one row per day of [first, last].
 
-    Each count is an aggregation keyed by day; the per-day rows are joined on
-    the day, so the whole report is one plan in which Spark reuses the
-    shared shuffles. Days without readings still get a row of zeros.
+    ``classes`` is what ``classify_days`` gave for the same days, if at hand.
+    Days without readings still get a row of zeros.
     """
-    spark = tables.spark
-    readings, status = tables("cm_scq_up_day_facts"), tables("cm_status_day_facts")
-    node_map = tables("channel_to_cmts_fiber_node")
+    modems, classified = classes or classify_days(tables, first, last)
     last = last or first
-    days = spark.createDataFrame([(str(first), str(last))], "a string, b string").select(
+    days = tables.spark.createDataFrame([(str(first), str(last))], "a string, b string").select(
         F.explode(F.sequence(F.col("a").cast("date"), F.col("b").cast("date"))).alias("ptime"))
-    facts = H.day_facts(readings, first, last)
-    summary = H.modem_day_summary(H.channel_health_status(facts))
-    classified = H.classify(summary, H.status_rows(status, first, last))
+    status = day_slice(tables("cm_status_day_facts"), first, last)
+    mapped = tables("channel_to_cmts_fiber_node").select("cmts_id", "channel_name").distinct()
+    counted = join_null_safe(classified, mapped.withColumn("mapped", F.lit(True)), ["cmts_id", "channel_name"])
     count = F.count(F.lit(1))
     parts = [
-        day_slice(readings, first, last).groupBy("ptime").agg(count.alias("fact_rows")),
-        facts.groupBy("ptime").agg(count.alias("distinct_rows"),
-                                   F.count_distinct("cm_mac").alias("modems")),
-        H.cloned_modems(facts).groupBy("ptime").agg(count.alias("clone_macs")),
-        classified.groupBy("ptime").agg(
-            count.alias("classified_rows"),
+        modems.groupBy("ptime").agg(
+            F.sum("fact_rows").alias("fact_rows"), F.sum("readings").alias("distinct_rows"),
+            F.count("cm_mac").alias("modems"),
+            F.count_if(F.col("cm_mac").isNotNull() & (F.col("readings") > 8)).alias("clone_macs")),
+        counted.groupBy("ptime").agg(
+            count.alias("classified_rows"), F.count_if(F.col("mapped").isNull()).alias("unmapped_rows"),
             *[F.count_if(F.col("category") == c).alias(f"{c.lower()}_rows") for c in H.CATEGORIES]),
-        summary.join(day_slice(status, first, last).select("cm_mac", "ptime"), ["cm_mac", "ptime"],
-                     "left_anti")
-        .groupBy("ptime").agg(F.count_distinct("cm_mac").alias("no_status_modems")),
-        anti_join_null_safe(classified, H.node_map_rows(node_map), ["cmts_id", "channel_name"])
-        .groupBy("ptime").agg(count.alias("unmapped_rows")),
+        H.kept_modems(modems).join(status.select("cm_mac", "ptime"), ["cm_mac", "ptime"], "left_anti")
+        .groupBy("ptime").agg(count.alias("no_status_modems")),
     ]
     out = days
     for p in parts:
         out = out.join(p, "ptime", "left")
 
     def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
     return out.select(
-        F.col("ptime").alias("day"), z("fact_rows").alias("fact_rows"),
-        z("distinct_rows").alias("distinct_rows"), z("modems").alias("modems"),
-        z("clone_macs").alias("clone_macs"), (z("modems") - z("clone_macs")).alias("modems_kept"),
-        z("classified_rows").alias("classified_rows"), z("no_status_modems").alias("no_status_modems"),
-        *[z(f"{c.lower()}_rows").alias(f"{c.lower()}_rows") for c in H.CATEGORIES],
-        z("unmapped_rows").alias("unmapped_rows"),
-    ).select("day", "fact_rows", "distinct_rows", "modems", "clone_macs", "modems_kept",
-             "classified_rows", "no_status_modems", "good_rows", "warning_rows", "critical_rows",
-             "offline_rows", "unmapped_rows")
+        F.col("ptime").alias("day"), z("fact_rows"), z("distinct_rows"), z("modems"), z("clone_macs"),
+        (z("modems") - z("clone_macs")).alias("modems_kept"), z("classified_rows"), z("no_status_modems"),
+        *[z(f"{c.lower()}_rows") for c in H.CATEGORIES], z("unmapped_rows"))
 
 
 def run_daily_health(
-    spark: SparkSession, tables_dir: str, day, out_dir: str, sender=None,
+    spark: SparkSession, tables_dir: str | Tables, day, out_dir: str, sender=None,
 ) -> DataFrame:
     """The daily job: ranking, documents, topology audit and run metrics.
 
@@ -119,10 +117,11 @@ def run_daily_health(
     """
     from cablescope.sinks.documents import write_documents
 
-    tables = Tables(spark, tables_dir)
-    ranking = node_health_range(tables, day)
-    stored = replaced(ranking.drop("ptime"), f"{out_dir}/node_health/ptime={day}")
-    write_documents(health_documents(stored.withColumn("ptime", F.lit(str(day)).cast("date"))),
+    tables = opened(spark, tables_dir)
+    classes = classify_days(tables, day)
+    ranking = H.rank_nodes(classes[1], tables("channel_to_cmts_fiber_node"))
+    ranking = replaced(ranking.drop("ptime"), f"{out_dir}/node_health/ptime={day}")
+    write_documents(health_documents(ranking.withColumn("ptime", F.lit(str(day)).cast("date"))),
                     target=None if sender else f"{out_dir}/health_documents",
                     partition_col="day", sender=sender, periods=[str(day)])
     try:
@@ -132,8 +131,8 @@ def run_daily_health(
     except Exception as exc:  # the audit reports; it never fails the health run
         spark.createDataFrame([(str(day), repr(exc))], "day string, error string").write.mode(
             "append").json(f"{out_dir}/topology_audit_errors")
-    replaced(health_run_metrics(tables, day).drop("day"), f"{out_dir}/run_metrics/day={day}")
-    return stored
+    replaced(health_run_metrics(tables, day, classes=classes).drop("day"), f"{out_dir}/run_metrics/day={day}")
+    return ranking
 
 
 def days_between(first, last) -> list[str]:

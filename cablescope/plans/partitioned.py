@@ -42,7 +42,8 @@ def write_by_period(
     built = build(missing or wanted[:1])
     schema = built.schema
     if missing:
-        (built.write.mode("overwrite")
+        # One task writes a period unless it is large, so periods hold few files.
+        (built.hint("rebalance", F.col(column)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(out_dir))
     try:

@@ -8,12 +8,14 @@ predicates pushed down.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablescope.functions.expressions import nan_to_null
+from cablescope.functions.expressions import nan_to_null, ntz_literal
+from cablescope.operators.filters import date_range
 from cablescope.schemas import TABLES, TableSpec
 
 
@@ -73,15 +75,19 @@ def read_jdbc(
     return conform(reader.load(), TABLES[name])
 
 
-def read_landed(spark: SparkSession, landed_dir: str, name: str, nan_as_null: bool = True) -> DataFrame:
+def read_landed(spark: SparkSession, landed_dir: str, name: str, nan_as_null: bool = True,
+                days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Read a table written by the landing job (``<landed_dir>/<name>/day=...``).
 
     For the day-grained tables ``day`` equals ``ptime`` by construction, so
     the partition column is served as ``ptime``: day filters and the latest
-    day then prune partitions instead of opening every file.
+    day then prune partitions instead of opening every file. ``days`` keeps
+    the partitions from one day to another, for tables with a finer time.
     """
     spec = TABLES[name]
     raw = spark.read.parquet(f"{landed_dir.rstrip('/')}/{name}")
+    if days:
+        raw = date_range(raw, *days, col="day")
     if spec.time_column == "ptime":
         raw = raw.drop("ptime").withColumn("ptime", F.col("day").cast("date"))
     return conform(raw.drop("day", "_nan_nulled"), spec, nan_as_null)
@@ -93,6 +99,7 @@ class Tables:
     Each access builds a fresh scan, so unrelated reports do not share cached
     data and Catalyst prunes columns per plan. ``layout="landed"`` reads the
     day-partitioned tables written by ``sources.landing.load_source_tables``.
+    Every report takes such an object in place of a folder.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet",
@@ -107,7 +114,20 @@ class Tables:
             return read_landed(self.spark, self.tables_dir, name, nan_as_null)
         return read_table(self.spark, self.tables_dir, name, nan_as_null, self.fmt)
 
+    def between(self, name: str, first: dt.datetime, last: dt.datetime) -> DataFrame:
+        """Samples from one time to another; landed tables open only the days between."""
+        if self.layout == "landed":
+            rows = read_landed(self.spark, self.tables_dir, name, days=(first.date(), last.date()))
+        else:
+            rows = self(name)
+        return rows.where(F.col(TABLES[name].time_column).between(ntz_literal(first), ntz_literal(last)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self(name)
         raise AttributeError(name)
+
+
+def opened(spark: SparkSession, tables: str | Tables) -> Tables:
+    """The tables of a folder, or ``tables`` itself if already opened."""
+    return tables if isinstance(tables, Tables) else Tables(spark, tables)

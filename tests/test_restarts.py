@@ -134,19 +134,20 @@ def test_landing_rerun_and_resume(spark, sf0001, workdir):
     assert later.row_count == total["cm_attributes"] + 2
 
 
-def test_snapshot_merge_equals_batch_history(spark, sf001):
-    phy = read_table(spark, sf001, "channel_to_phy_fiber_node")
-    times = sorted(r[0] for r in phy.select("last_update_time").where(
-        F.col("last_update_time").isNotNull()).distinct().collect())
-    history = spark.createDataFrame([], TP.channel_node_history(phy).schema)
-    for t in times:
-        snap = phy.where(F.col("last_update_time") == F.lit(t))
-        history = TP.merge_snapshot(history, snap).checkpoint()
-    replayed = TP.merge_snapshot(history, phy.where(F.col("last_update_time") == F.lit(times[-1])))
-    batch = TP.channel_node_history(phy)
-    cols = batch.columns
-    assert rows(history, cols) == rows(batch, cols)
-    assert rows(replayed, cols) == rows(batch, cols)
+def test_snapshots_merged_in_any_order_equal_batch_history(spark, odd, sf001, workdir):
+    for number, folder in enumerate((sf001, odd)):
+        phy = read_table(spark, folder, "channel_to_phy_fiber_node")
+        times = sorted(r[0] for r in phy.select("last_update_time").where(
+            F.col("last_update_time").isNotNull()).distinct().collect())
+        batch = TP.channel_node_history(phy)
+        out = os.path.join(workdir, f"history-{number}")
+        # The second snapshot lands last, after newer ones; the last one is replayed.
+        for k, part in enumerate(([times[0], *times[2:]], times[1:2], times[-1:])):
+            phy.where(F.col("last_update_time").isin(part)).write.parquet(f"{out}/in-{k}/channel_to_phy_fiber_node.parquet")
+            history = jobs.channel_node_history(spark, f"{out}/in-{k}", out_dir=out)
+        assert rows(history, batch.columns) == rows(batch, batch.columns)
+        seen = TP.observed_mappings(batch, TP.cmts_snapshots(phy))
+        assert rows(seen, seen.columns) == rows(phy.where("last_update_time IS NOT NULL").select(*seen.columns).distinct(), seen.columns)
 
 
 def test_channel_history_job_merges_incrementally(spark, sf001, workdir):
@@ -179,3 +180,53 @@ def test_landed_tables_prune_day_partitions(spark, sf001, workdir):
     assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
     mix = jobs.I.modem_profile_mix(jobs.I.latest_day(Tables(spark, landed, layout="landed").cm_data_day_facts))
     assert rows(mix, mix.columns) == rows(jobs.modem_profile_mix(spark, sf001), mix.columns)
+    # Samples: a week's report opens the week's days only, and gives what it gives from files.
+    tables = Tables(spark, landed, layout="landed")
+    for report in (jobs.upstream_utilization, jobs.capacity_report):
+        assert rows(report(spark, tables), report(spark, sf001).columns) == rows(report(spark, sf001), report(spark, sf001).columns)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        jobs.upstream_utilization(spark, tables).explain(mode="formatted")
+    assert "(day#" in buf.getvalue().split("PartitionFilters: ")[1].split("\n")[0] and "2026-01-19" in buf.getvalue()
+    days = glob.glob(f"{landed}/up_sg_util_facts/day=*")
+    assert len(glob.glob(f"{landed}/up_sg_util_facts/day=*/*.parquet")) == len(days) > 1
+
+
+def test_landing_sets_aside_rows_that_do_not_convert(spark, sf0001, workdir):
+    src, out = os.path.join(workdir, "src"), os.path.join(workdir, "landed")
+    table = spark.read.parquet(os.path.join(sf0001, "up_channel_config.parquet"))
+    good = table.withColumn("sg_id", F.col("sg_id").cast("string"))
+    bad = good.limit(2).withColumn("sg_id", F.lit("four"))  # made up: no number
+    good.unionByName(bad).write.parquet(f"{src}/up_channel_config.parquet")
+    from cablescope.sources.landing import load_source_tables
+
+    assert load_source_tables(spark, src, out, ["up_channel_config"]).first().row_count == table.count()
+    rejects = spark.read.parquet(f"{out}/_rejects/up_channel_config")
+    assert [(r.sg_id, r.reason) for r in rejects.collect()] == [("four", "sg_id")] * 2
+
+
+def test_capacity_history_bounds_reach_the_scans(spark, sf0001):
+    import io
+    from contextlib import redirect_stdout
+
+    from cablescope.plans.capacity import capacity_history
+    from cablescope.sources.tables import Tables
+
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        capacity_history(Tables(spark, sf0001), ["2026-01-26 06:00:00", "2026-02-02 06:00:00"]).explain(mode="formatted")
+    scans = [s for s in buf.getvalue().split("\n\n") if "PushedFilters" in s]
+    for name, column in (("up_sg_util_facts", "start_time"), ("down_sg_util_facts", "start_time"), ("up_util_facts", "ptime")):
+        read = [s for s in scans if f"/{name}.parquet" in s]
+        assert read and all(f"GreaterThanOrEqual({column}" in s and f"LessThanOrEqual({column}" in s for s in read)
+    for name in ("cm_scq_up_day_facts", "cm_data_day_facts"):
+        read = [s for s in scans if f"/{name}.parquet" in s]
+        assert read and all("LessThanOrEqual(ptime" in s for s in read)
+
+
+def test_capacity_documents_replace_their_week(spark, sf0001, workdir):
+    for _ in range(2):
+        docs = jobs.capacity_documents(spark, sf0001, out_dir=workdir)
+        written = spark.read.text(f"{workdir}/capacity_documents/week=2026-01-19")
+        ids = written.select(F.get_json_object("value", "$._id").alias("doc_id"))
+        assert rows(ids, ["doc_id"]) == rows(docs, ["doc_id"]) and docs.count() > 0
