@@ -1,9 +1,11 @@
-"""Repeated passages, found as runs of consecutive sentences.
+"""Repeated passages, found as runs of sentences and as runs of words.
 
-Every run of ``RUN`` consecutive sentences is hashed. The first text that holds
-a run keeps it; sentences that a repeated run covers anywhere else are cut.
-Long sentences count as several, cut after every ``LONGEST`` words, so a
-passage of a few long sentences is found as well.
+From every sentence on, ``RUN`` sentences are hashed, or the first ``PASSAGE``
+words if those end sooner. For passages that begin inside a sentence, runs of
+``PASSAGE`` words are hashed as well. They start at the word with the smallest
+hash of every ``WINDOW`` consecutive words, so equal words give equal starts
+wherever they stand, and every repeat of ``WINDOW + PASSAGE - 1`` words is
+found. The first text that holds a run keeps it; it is cut anywhere else.
 """
 
 from __future__ import annotations
@@ -11,53 +13,87 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablescope.llm.text import as_bytes
+from cablescope.llm.text import as_bytes, small
 from cablescope.session import stored
 
-RUN, LONGEST = 3, 15
+RUN, PASSAGE, WINDOW = 3, 25, 26
 #: Runs of fewer words say too little to be called a repeat.
 WORDS = 15
-_SENTENCE = re.compile(rb"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-_PART = re.compile(rb"\s*(?:\S+\s*){1,%d}|\s+" % LONGEST)
+_WORD = re.compile(rb"\S+\s*")
+_END = re.compile(rb"[.!?\n]+\s*")
 
 
-def sentences(text: bytes) -> list[bytes]:
-    """Consecutive pieces that make up the text: sentences, long ones in parts."""
-    return [part for whole in _SENTENCE.findall(text) for part in _PART.findall(whole)]
+def split(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words, the offset of each and of the end, and the places of the words that begin a sentence."""
+    sizes = [len(text) - len(text.lstrip()), *map(len, _WORD.findall(text))]
+    offsets = np.cumsum(sizes)
+    ends = np.fromiter((m.end() for m in _END.finditer(text)), np.int64)
+    begins = np.unique(np.append(np.searchsorted(offsets, ends), 0))
+    return text.split(), offsets, begins[begins < len(offsets) - 1]
+
+
+def chosen(words: list[bytes]) -> np.ndarray:
+    """Places of the smallest hash in every ``WINDOW`` consecutive words, the last one of equals."""
+    n, width = len(words), 1
+    if n < WINDOW:
+        return np.zeros(0, np.int64)
+    least = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint64, n) << np.uint64(32) | np.arange(n, dtype=np.uint64)[::-1]
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return np.unique(n - 1 - (least & np.uint64(2 ** 32 - 1)).astype(np.int64))
+
+
+def runs(words: list[bytes], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first word of each run and of the word after its last."""
+    n = len(words)
+    bounds = np.append(begins, [n] + [n + PASSAGE] * RUN)
+    ends = np.minimum(bounds[np.arange(len(begins)) + RUN], begins + PASSAGE)
+    inner = chosen(words)
+    starts, ends = np.append(begins, inner), np.append(ends, inner + PASSAGE)
+    good = (ends <= n) & (ends - starts >= WORDS)
+    return starts[good], ends[good]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, places, marks = [], [], []
+    for batch in small(batches):
+        rows, places, stops, marks = [], [], [], []
         for k, text in enumerate(as_bytes(batch.column(1))):
-            words = [s.split() for s in sentences(text)]
-            for at in range(len(words) - RUN + 1):
-                run = [w for sentence in words[at:at + RUN] for w in sentence]
-                if len(run) >= WORDS:
-                    rows.append(k)
-                    places.append(at)
-                    marks.append(xxhash.xxh3_64_intdigest(b" ".join(run)))
+            words, _, begins = split(text)
+            starts, ends = (x.tolist() for x in runs(words, begins))
+            rows += [k] * len(starts)
+            places += starts
+            stops += ends
+            marks += [xxhash.xxh3_64_intdigest(b" ".join(words[a:b])) for a, b in zip(starts, ends)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-             pa.array(marks, pa.uint64()).view(pa.int64())], names=["key", "place", "mark"])
+            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(stops, pa.int32()),
+             pa.array(marks, pa.uint64()).view(pa.int64())], names=["key", "place", "stop", "mark"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows = []
-        for text, places in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist()):
-            if not places:
+        for text, spans in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            if not spans:
                 rows.append((0, 0, text))
                 continue
-            parts = sentences(text)
-            gone = {k for place in places for k in range(place, place + RUN)}
-            kept = b"".join(s for k, s in enumerate(parts) if k not in gone)
-            rows.append((len(text) - len(kept), len(gone), kept))
+            _, offsets, begins = split(text)
+            kept, at, touched = [], 0, set()
+            for span in sorted((s["place"], s["stop"]) for s in spans):
+                a, b = offsets[list(span)].tolist()
+                kept.append(text[at:max(a, at)])
+                at = max(at, b)
+                first, last = np.searchsorted(begins, [span[0], span[1] - 1], side="right").tolist()
+                touched.update(range(first, last + 1))
+            kept = b"".join([*kept, text[at:]])
+            rows.append((len(text) - len(kept), len(touched), kept))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))
                                 )], names=["id", "removed_bytes", "removed_sentences", "kept"])
@@ -67,18 +103,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, removed_bytes, removed_sentences, text)`` for every row of ``docs``.
 
     Of each run that occurs more than once the occurrence with the smallest id
-    and place stays; the sentences of all others are cut. A NULL text counts as
-    empty. Ids are whole numbers of one text each; texts without an id come
-    before all others, and rows repeated with their id count as one text.
-    Other columns are ignored.
+    and place stays; all others are cut. ``removed_sentences`` counts the
+    sentences cut whole or in part. A NULL text counts as empty. Ids are whole
+    numbers of one text each; texts without an id come before all others, and
+    rows repeated with their id count as one text. Other columns are ignored.
     """
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     rows = rows.withColumn("key", F.coalesce("id", F.xxhash64("text").bitwiseOR(F.lit(-2 ** 63))))
-    runs = stored(rows.select("key", "text").mapInArrow(_runs, "key long, place int, mark long"), "sentence-runs")
-    first = (runs.groupBy("mark").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
+    found = stored(rows.select("key", "text").mapInArrow(_runs, "key long, place int, stop int, mark long"), "sentence-runs")
+    first = (found.groupBy("mark").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
              .where("n > 1").select("mark", "first"))
-    again = (runs.join(first, "mark").where(F.struct("key", "place") != F.col("first"))
-             .groupBy("key").agg(F.collect_set("place").alias("places")))
-    out = rows.join(again, "key", "left").select("id", "text", "places").mapInArrow(
+    again = (found.join(first, "mark").where(F.struct("key", "place") != F.col("first"))
+             .groupBy("key").agg(F.collect_set(F.struct("place", "stop")).alias("spans")))
+    out = rows.join(again, "key", "left").select("id", "text", "spans").mapInArrow(
         _cut, "id long, removed_bytes long, removed_sentences long, kept binary")
     return out.select(F.col("id").alias(id_col), "removed_bytes", "removed_sentences", F.decode("kept", "UTF-8").alias(text_col))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cablescope.llm import language, nearest, repeated_sentences, site_lines, source_mix
@@ -40,32 +42,64 @@ def test_site_lines_match_plain_shares(spark):
     assert site_lines.drop_common_lines(df.limit(0)).count() == 0
 
 
+def plain_runs(text):
+    """Runs as (first word, word after the last), and the sentence of each word."""
+    words, sentence, number = [], [], 0
+    for m in re.finditer(r"(\S+)(\s*)", text):
+        words.append(m[1])
+        sentence.append(number)
+        number += bool(re.search("[.!?]", m[1]) or "\n" in m[2])
+    n, found = len(words), set()
+    for a in range(n):
+        if a == 0 or sentence[a] != sentence[a - 1]:
+            ends = [b for b in range(a + 1, n + 1) if b == n or sentence[b] != sentence[b - 1]]
+            found.add((a, min([*ends[2:3], a + 25])))
+    for a in range(n - 25):
+        low = min(range(a, a + 26), key=lambda k: (xxhash.xxh32_intdigest(words[k]), -k))
+        found.add((low, low + 25))
+    return words, sentence, sorted((a, b) for a, b in found if b <= n and b - a >= 15)
+
+
 def test_repeated_sentences_match_plain_search(spark):
     rng = random.Random(2)
     made = lambda n: " ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(n))
     sentence = lambda: made(rng.randrange(1, 40)).capitalize() + rng.choice([". ", "! ", ".\n", "\n"])
     shared = ["".join(sentence() for _ in range(rng.randrange(2, 8))) for _ in range(5)]
-    texts = [None, "", "...", "One. Two. Three.", "a b c d e f. " * 40]
+    texts = [None, "", "...", "One. Two. Three.", "a b c d e f. " * 40, " \n" + shared[0]]
     texts += ["".join(rng.choice([sentence(), rng.choice(shared)]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
     texts += texts[10:13]
     df = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, place int")
     got = {r.doc_id: r for r in repeated_sentences.remove_repeats(df.repartition(4)).collect()}
-    seen = set()
+    seen = {}
     for k, text in enumerate(texts):
-        parts = repeated_sentences.sentences((text or "").encode())
-        assert b"".join(parts).decode() == (text or "")
+        words, sentences, runs = plain_runs(text or "")
         gone = set()
-        for at in range(len(parts) - 2):
-            run = tuple(b"".join(parts[at:at + 3]).split())
-            if len(run) >= 15:
-                gone |= set(range(at, at + 3)) if run in seen else set()
-                seen.add(run)
-        kept = b"".join(p for n, p in enumerate(parts) if n not in gone)
-        assert (got[k].text, got[k].removed_sentences) == (kept.decode(), len(gone)), k
+        for a, b in runs:
+            if seen.setdefault(tuple(words[a:b]), (k, a)) != (k, a):
+                gone |= set(range(a, b))
+        pieces = re.findall(r"\S+\s*", text or "")
+        kept = re.match(r"\s*", text or "")[0] + "".join(p for n, p in enumerate(pieces) if n not in gone)
+        assert (got[k].text, got[k].removed_sentences) == (kept, len({sentences[n] for n in gone})), k
+        assert got[k].removed_bytes == len(text or "") - len(kept)
     assert any(r.removed_sentences for r in got.values())
     assert repeated_sentences.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_repeats_that_begin_inside_a_sentence(spark):
+    rng = random.Random(5)
+    made = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    rows = []
+    for k in range(0, 200, 2):
+        shared = made(50)
+        for at in rng.sample(range(0, 50, 7), rng.randrange(3)):
+            shared[at] += "."
+        rows += [(k + n, " ".join(made(rng.randrange(1, 40)) + shared + made(rng.randrange(1, 40)))) for n in (0, 1)]
+    got = {r.doc_id: r for r in repeated_sentences.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        cut = len(text.split()) - len(got[k].text.split())
+        assert 25 <= cut <= 50 if k % 2 else cut == 0, k
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
