@@ -1,11 +1,15 @@
 """Repeated passages, found as runs of sentences and as runs of words.
 
-From every sentence on, ``RUN`` sentences are hashed, or the first ``PASSAGE``
-words if those end sooner. For passages that begin inside a sentence, runs of
+From every sentence on, ``RUN`` sentences are hashed, more if they hold fewer
+than ``WORDS`` words, or the first ``PASSAGE`` words if those end sooner. For passages that begin inside a sentence, runs of
 ``PASSAGE`` words are hashed as well. They start at the word with the smallest
 hash of every ``WINDOW`` consecutive words, so equal words give equal starts
 wherever they stand, and every repeat of ``WINDOW + PASSAGE - 1`` words is
 found. The first text that holds a run keeps it; it is cut anywhere else.
+
+In scripts written without spaces, such as Chinese and Thai, every character
+is taken as a word of half the length. Long strings without spaces count as a
+word for every 32 bytes.
 """
 
 from __future__ import annotations
@@ -26,16 +30,29 @@ RUN, PASSAGE, WINDOW = 3, 25, 26
 #: Runs of fewer words say too little to be called a repeat.
 WORDS = 15
 _WORD = re.compile(rb"\S+\s*")
+#: A character of Thai, Lao, Tibetan, Burmese, Khmer, Chinese or Japanese, in UTF-8.
+_UNSPACED = (rb"(?:\xE0[\xB8-\xBF][\x80-\xBF]|\xE1[\x80-\x82\x9E\x9F][\x80-\xBF]|[\xE3-\xE9][\x80-\xBF]{2}"
+             rb"|\xEF[\xA4-\xAB\xBC-\xBE][\x80-\xBF]|\xF0[\xA0-\xB3][\x80-\xBF]{2})")
+_CHARACTER = re.compile(_UNSPACED)
+_WORD_OR_CHARACTER = re.compile(rb"(?:%b|(?:(?!%b)\S)+)\s*" % (_UNSPACED, _UNSPACED))
 _END = re.compile(rb"[.!?\n]+\s*")
 
 
 def split(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The words, the offset of each and of the end, and the places of the words that begin a sentence."""
-    sizes = [len(text) - len(text.lstrip()), *map(len, _WORD.findall(text))]
-    offsets = np.cumsum(sizes)
+    spaced = not _CHARACTER.search(text)
+    parts = (_WORD if spaced else _WORD_OR_CHARACTER).findall(text)
+    offsets = np.cumsum([len(text) - len(text.lstrip()), *map(len, parts)])
     ends = np.fromiter((m.end() for m in _END.finditer(text)), np.int64)
     begins = np.unique(np.append(np.searchsorted(offsets, ends), 0))
-    return text.split(), offsets, begins[begins < len(offsets) - 1]
+    return text.split() if spaced else [p.rstrip() for p in parts], offsets, begins[begins < len(parts)]
+
+
+def lengths(words: list[bytes]) -> np.ndarray:
+    """Half words before each word and in all."""
+    sizes = np.maximum(np.fromiter(map(len, words), np.int64, len(words)) // 16, 2)
+    sizes[[w[0] >= 0xE0 and bool(_CHARACTER.match(w)) for w in words]] = 1
+    return np.append(0, np.cumsum(sizes))
 
 
 def chosen(words: list[bytes]) -> np.ndarray:
@@ -53,12 +70,14 @@ def chosen(words: list[bytes]) -> np.ndarray:
 
 def runs(words: list[bytes], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the first word of each run and of the word after its last."""
-    n = len(words)
-    bounds = np.append(begins, [n] + [n + PASSAGE] * RUN)
-    ends = np.minimum(bounds[np.arange(len(begins)) + RUN], begins + PASSAGE)
-    inner = chosen(words)
-    starts, ends = np.append(begins, inner), np.append(ends, inner + PASSAGE)
-    good = (ends <= n) & (ends - starts >= WORDS)
+    n, before, inner = len(words), lengths(words), chosen(words)
+    bounds = np.append(begins, n)
+    enough = np.searchsorted(before[bounds], before[begins] + 2 * WORDS)
+    sentences = np.append(bounds, [n + 1] * RUN)[np.maximum(np.arange(len(begins)) + RUN, enough)]
+    starts = np.append(begins, inner)
+    ends = np.searchsorted(before, before[starts] + 2 * PASSAGE)
+    ends[:len(begins)] = np.minimum(ends[:len(begins)], sentences)
+    good = ends <= n
     return starts[good], ends[good]
 
 

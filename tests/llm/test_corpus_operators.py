@@ -53,11 +53,11 @@ def plain_runs(text):
     for a in range(n):
         if a == 0 or sentence[a] != sentence[a - 1]:
             ends = [b for b in range(a + 1, n + 1) if b == n or sentence[b] != sentence[b - 1]]
-            found.add((a, min([*ends[2:3], a + 25])))
+            found.add((a, min([*[b for b in ends[2:] if b - a >= 15][:1], a + 25])))
     for a in range(n - 25):
         low = min(range(a, a + 26), key=lambda k: (xxhash.xxh32_intdigest(words[k]), -k))
         found.add((low, low + 25))
-    return words, sentence, sorted((a, b) for a, b in found if b <= n and b - a >= 15)
+    return words, sentence, sorted((a, b) for a, b in found if b <= n)
 
 
 def test_repeated_sentences_match_plain_search(spark):
@@ -100,6 +100,25 @@ def test_repeats_that_begin_inside_a_sentence(spark):
         assert 25 <= cut <= 50 if k % 2 else cut == 0, k
 
 
+def test_repeats_of_short_lines_and_without_spaces(spark):
+    rng = random.Random(6)
+    signs = lambda n, low, high: "".join(chr(rng.randrange(low, high)) for _ in range(n))
+    menu = "".join(f"- item {k}\n" for k in range(9))
+    shared = [menu, "Yes. No. " * 3 + "Why? Well! So. Now. I see. Go on. Oh. Stop. Not me.\n",
+              signs(75, 0x4E00, 0x9FA0), signs(75, 0xE01, 0xE2F), signs(900, 97, 123)]
+    rows = [(2 * k + n, f"Own{k}{n} words{n}.\n{text}\nThe end of {k}{n}.") for k, text in enumerate(shared) for n in (0, 1)]
+    rows += [(50 + n, f"{n} 1 2.\nOne two. Three four. Five six.\n{n} 3 4.") for n in (0, 1)]  # too short for a repeat
+    rows += [(60 + n, signs(30 + n, 0x4E00, 0x9FA0) + shared[2] + signs(40 - n, 0x4E00, 0x9FA0)) for n in (0, 1)]
+    got = {r.doc_id: r for r in repeated_sentences.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        if k >= 60:
+            assert len(text) - 75 <= len(got[k].text) <= len(text) - 50
+        elif k % 2 and k < 50:
+            assert len(got[k].text) < len(text) - len(shared[k // 2]) / 2, k
+        else:
+            assert got[k].text == text
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
