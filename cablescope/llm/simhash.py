@@ -91,7 +91,8 @@ def close_pairs(values: DataFrame, radius: int, segments: int = 4) -> DataFrame:
             left, right = batch.columns
             for k in range(batch.num_rows):
                 a, b = left[k].values.to_numpy(), right[k].values.to_numpy()
-                i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b) <= radius)
+                # Of signed numbers, numpy counts the bits of the absolute value.
+                i, j = np.nonzero(np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)) <= radius)
                 both = np.concatenate([a, b])
                 root = forest(i, j + len(a), len(both))
                 found.append(np.array([both, both[root]])[:, both != both[root]])

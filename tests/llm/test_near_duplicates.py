@@ -71,6 +71,22 @@ def test_close_fingerprints_in_split_tiles(spark, monkeypatch):
         assert components(values, found) == components(values, links)
 
 
+def test_every_two_bit_difference_links(spark):
+    rng = random.Random(7)
+    signed = lambda x: x - (1 << 64) if x >= 1 << 63 else x
+    near = [(a, b) for a in range(64) for b in range(a)]
+    far = [(63, 62, 61), (63, 62, 0), (63, 1, 0), (62, 61, 60), (2, 1, 0)]
+    values, want = [], set()
+    for bits in near + far:
+        x = rng.getrandbits(64)
+        pair = signed(x), signed(x ^ sum(1 << b for b in bits))
+        values += pair
+        if len(bits) == 2:
+            want.add(frozenset(pair))
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    assert {frozenset(r) for r in simhash.close_pairs(df, 2).collect()} == want
+
+
 def plain_links(rows, threshold):
     good = {}
     for k, v, label in rows:
