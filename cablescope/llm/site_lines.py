@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cablescope.session import stored
 
+#: On a site of fewer pages, boilerplate can't be told from the text of near copies.
+FEWEST = 3
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -20,7 +23,9 @@ def _mark(line: Column) -> Column:
 def common_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
     """``(site, common)``: hashes of the lines on more than ``ratio`` of a site's pages.
 
-    Pages of a site with equal texts count as one page. ``common`` holds at
+    They stand on at least ``min_pages`` pages, or on all pages of a site that
+    has fewer, but at least ``FEWEST``. Pages of a site with equal texts count
+    as one page. ``common`` holds at
     most (lines of an average page / ratio) hashes, whatever the site's size.
     """
     text = docs[text_col]
@@ -32,8 +37,9 @@ def common_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, mi
     counts = (pages.select("site", F.explode(F.concat("marks", F.array(F.lit(None).cast("long")))).alias("mark"))
               .groupBy("site", "mark").agg(F.count("*").alias("n")))
     total = counts.where("mark IS NULL").select(F.col("site").alias("s"), F.col("n").alias("total"))
-    return (counts.where(F.col("mark").isNotNull() & (F.col("n") >= min_pages))
-            .join(total, F.col("site").eqNullSafe(F.col("s"))).where(F.col("n") > ratio * F.col("total"))
+    least = F.least(F.lit(min_pages), F.greatest(F.lit(FEWEST), "total"))
+    return (counts.where(F.col("mark").isNotNull() & (F.col("n") >= min(min_pages, FEWEST)))
+            .join(total, F.col("site").eqNullSafe(F.col("s"))).where((F.col("n") > ratio * F.col("total")) & (F.col("n") >= least))
             .groupBy("site").agg(F.collect_list("mark").alias("common")))
 
 
@@ -42,8 +48,8 @@ def drop_common_lines(docs: DataFrame, site_col: str = "source", text_col: str =
     """``docs`` with the boilerplate lines of each site cut from its texts.
 
     A line goes if it stands on more than ``ratio`` and at least ``min_pages``
-    of the site's distinct pages; white space around it does not matter, and
-    blank lines stay. Rows keep their other columns and are never dropped, even
+    of the site's distinct pages, or on all of them if a site has fewer (down
+    to ``FEWEST``); white space around it does not matter, and blank lines stay. Rows keep their other columns and are never dropped, even
     if nothing is left of the text. A NULL site is a site of its own; a NULL
     text stays NULL. ``dropped_col`` names a column for the number of lines cut.
     """

@@ -42,6 +42,14 @@ def test_site_lines_match_plain_shares(spark):
     assert site_lines.drop_common_lines(df.limit(0)).count() == 0
 
 
+def test_lines_on_all_pages_of_small_sites(spark):
+    rows = [(f"site{n}", f"text {k} of {n}\n{'most' if k else 'one'}\nfooter") for n in range(1, 7) for k in range(n)]
+    df = spark.createDataFrame(rows, "source string, text string")
+    got = {(r.source, r.text) for r in site_lines.drop_common_lines(df).collect()}
+    want = {(s, t.replace("\nfooter", "") if s >= "site3" else t) for s, t in rows}
+    assert got == {(s, t.replace("\nmost", "") if s == "site6" else t) for s, t in want}
+
+
 def plain_runs(text):
     """Runs as (first word, word after the last), and the sentence of each word."""
     words, sentence, number = [], [], 0
