@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablescope.llm import (
+    credentials,
     embedding_dedup,
     language,
+    lexical_search,
     nearest,
     repeated_passages,
     repeated_sentences,
     sentencepiece_codec,
     simhash,
     site_lines,
+    source_divergence,
     source_mix,
 )
 from cablescope.llm import token_counts as counting
@@ -87,3 +90,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest(_table(spark, tables_dir, "embeddings"))
+
+
+def source_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.divergence(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the text of each benchmark item."""
+    index = lexical_search.build_index(_table(spark, tables_dir, "documents"))
+    found = lexical_search.search(index, _table(spark, tables_dir, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "doc": "doc_id"})
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind and all places, with those of linked credential parts."""
+    found = credentials.scan(_table(spark, tables_dir, "documents"))
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    counts = [F.size(F.filter("base", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
