@@ -31,6 +31,8 @@ from cablescope.session import stored
 SCALE = 1_000_000_000
 #: Terms counted in a task before it passes them on; terms in a transducer; counted terms that one task looks up.
 HELD, RANGE, LOAD = 400_000, 250_000, 2_000_000
+#: Counted terms in a row, few enough for readers that take in thousands of rows at once.
+PIECE = 1000
 #: Terms and sources on either side of one block of the comparison of sources.
 WIDE, TILE = 16_384, 64
 #: Lower-cases A-Z and turns all other ASCII characters but a-z into spaces.
@@ -126,10 +128,13 @@ def recounted(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 terms = sorted(counter)
                 cuts = [bisect_left(terms, first) for first, _ in starts[lang]] + [len(terms)]
                 for (a, b), (_, place) in zip(pairwise(cuts), starts[lang]):
+                    ends = np.append(np.arange(0, b - a, PIECE), b - a)
                     counts = pa.array([counter[x] for x in terms[a:b]], pa.int64())
+                    n = len(ends) - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(pa.scalar(place, pa.int32()), b - a), pa.repeat(task, b - a), pa.repeat(source, b - a),
-                         _strings(terms[a:b]), counts], names=["range", "task", "source", "term", "n"])
+                        [pa.repeat(pa.scalar(place, pa.int32()), n), pa.repeat(task, n), pa.repeat(source, n),
+                         *(pa.ListArray.from_arrays(ends, x) for x in (_strings(terms[a:b]), counts))],
+                        names=["range", "task", "source", "terms", "counts"])
             seen.clear()
 
         for lang, source, terms in _texts(batches):
@@ -140,20 +145,21 @@ def recounted(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
         yield from out()
 
     dealt = stored(rows.mapInArrow(
-        deal, "range int, task long, source string, term string, n long"), "dealt-terms")
-    loads = dealt.groupBy("range").agg(F.ceil(F.count("*") / LOAD).alias("parts"))
+        deal, "range int, task long, source string, terms array<string>, counts array<long>"), "dealt-terms")
+    loads = dealt.groupBy("range").agg(F.ceil(F.sum(F.size("counts")) / LOAD).alias("parts"))
     machines = (vocabulary.join(ranges, ["lang", "first"]).join(loads, "range")
                 .withColumn("part", F.explode(F.expr("sequence(1, parts)"))).drop("parts"))
     texts = dealt.join(loads, "range").withColumn("part", F.expr("1 + pmod(xxhash64(task, source), parts)")).drop("parts")
 
     def count(machine: pa.Table, texts: pa.Table) -> pa.Table:
         own = {name: machine.column(name)[0] for name in machine.column_names}
-        source = texts.column("source").combine_chunks().dictionary_encode()
-        ordinal, size = Transducer.of(own).ordinals(texts.column("term").combine_chunks()), own["size"].as_py()
+        source, terms = texts.column("source").combine_chunks().dictionary_encode(), texts.column("terms").combine_chunks()
+        ordinal, size = Transducer.of(own).ordinals(terms.flatten()), own["size"].as_py()
         known = ordinal >= 0
-        cell, place = np.unique((source.indices.to_numpy().astype(np.int64) * size + ordinal)[known], return_inverse=True)
+        cell = np.repeat(source.indices.to_numpy().astype(np.int64) * size, terms.value_lengths()) + ordinal
+        cell, place = np.unique(cell[known], return_inverse=True)
         n = np.zeros(len(cell), np.int64)
-        np.add.at(n, place, texts.column("n").to_numpy()[known])
+        np.add.at(n, place, texts.column("counts").combine_chunks().flatten().to_numpy()[known])
         return pa.table({
             "lang": pa.repeat(own["lang"], len(cell)), "source": source.dictionary.take(pa.array(cell // size)),
             "range": pa.repeat(own["range"], len(cell)), "ordinal": cell % size + own["below"].as_py(), "n": n})
