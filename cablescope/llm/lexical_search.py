@@ -30,7 +30,7 @@ from cablescope.llm.text import as_bytes, small
 from cablescope.session import stored
 
 #: Bytes of text in a shard; postings in a block; queries that one task answers at once.
-SHARD, BLOCK, QUERIES = 1 << 25, 128, 500
+SHARD, BLOCK, QUERIES = 1 << 24, 128, 500
 #: Lower-cases A-Z and turns all other ASCII characters but a-z and 0-9 into spaces.
 ALNUM = bytes(b | 32 if chr(b).isalpha() else b if chr(b).isdigit() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -41,9 +41,9 @@ def terms_of(text: bytes) -> list[bytes]:
 
 
 def packed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whole numbers from 0 in as few bytes of seven bits as they need, and where each begins (and the last ends)."""
-    sizes = np.maximum(1, (np.frexp(values.astype(float))[1] + 6) // 7)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
+    """Numbers from 0 to 2^31 in as few bytes of seven bits as they need, and where each begins (and the last ends)."""
+    sizes = sum(((values >> 7 * k > 0).astype(np.uint8) for k in range(1, 5)), np.ones(len(values), np.uint8))
+    starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     out = np.zeros(starts[-1], np.uint8)
     for k in range(sizes.max(initial=0)):
         more = np.flatnonzero(sizes > k)
@@ -73,7 +73,7 @@ def _counted(docs: DataFrame) -> tuple[int, int]:
 
 def _posted(doc: np.ndarray, term: np.ndarray, impact: np.ndarray, n_terms: int) -> list[pa.Array]:
     """For each term its number of documents and the first documents, largest impacts and bytes of its blocks."""
-    order = np.argsort(term * (doc.max(initial=0) + 1) + doc)
+    order = np.argsort(term.astype(np.int64) * (int(doc.max(initial=0)) + 1) + doc)
     doc, impact, sizes = doc[order], impact[order], np.bincount(term, minlength=n_terms)
     first = np.flatnonzero((np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) % BLOCK == 0)
     gaps = np.diff(doc, prepend=0)
@@ -83,7 +83,7 @@ def _posted(doc: np.ndarray, term: np.ndarray, impact: np.ndarray, n_terms: int)
     blocks = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     most = np.maximum.reduceat(impact, first) if len(first) else impact
     lists = pa.array(np.concatenate([[0], np.cumsum(-(-sizes // BLOCK))]), pa.int32())
-    return [pa.array(sizes), *(pa.ListArray.from_arrays(lists, x) for x in (pa.array(doc[first]), pa.array(most), blocks))]
+    return [pa.array(sizes), *(pa.ListArray.from_arrays(lists, x) for x in (pa.array(doc[first], pa.int64()), pa.array(most, pa.int64()), blocks))]
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         def out() -> Iterator[pa.RecordBatch]:
             own = pa.concat_arrays(ids)
             order = pc.sort_indices(own)  # equal scores are ranked by id
-            place = np.argsort(order.to_numpy())
+            place = np.argsort(order.to_numpy()).astype(np.int32)
             doc = np.repeat(place, [len(n) for _, n in found])
             term, impact = (np.concatenate(x) for x in zip(*found))
             posted = _posted(doc, term, impact, len(terms))
@@ -130,8 +130,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 n = counts.total()
                 norm = 25 + 75 * n * documents // max(words, 1)
                 tf = np.fromiter(counts.values(), np.int64, len(counts))
-                found.append((np.fromiter((terms.setdefault(x, len(terms)) for x in counts), np.int64, len(counts)),
-                              1_000_000_000 * tf // (1000 * tf + 8 * norm)))
+                found.append((np.fromiter((terms.setdefault(x, len(terms)) for x in counts), np.int32, len(counts)),
+                              (1_000_000_000 * tf // (1000 * tf + 8 * norm)).astype(np.int32)))
                 size += len(text)
             if size >= SHARD:
                 yield from out()

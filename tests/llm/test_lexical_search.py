@@ -13,10 +13,10 @@ from cablescope.llm import lexical_search
 
 
 def test_packed_numbers_come_back():
-    values = np.array([0, 1, 127, 128, 16_383, 16_384, 2 ** 21, 2 ** 35 + 1, 5, *range(300)])
+    values = np.array([0, 1, 127, 128, 16_383, 16_384, 2 ** 21, 2 ** 31 - 1, 5, *range(300)])
     data, starts = lexical_search.packed(values)
     assert lexical_search.unpacked(data).tolist() == values.tolist()
-    assert np.diff(starts)[:9].tolist() == [1, 1, 1, 2, 2, 3, 4, 6, 1]
+    assert np.diff(starts)[:9].tolist() == [1, 1, 1, 2, 2, 3, 4, 5, 1]
     assert len(lexical_search.unpacked(lexical_search.packed(values[:0])[0])) == 0
 
 
