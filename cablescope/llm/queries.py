@@ -111,5 +111,5 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(column: str) -> Column:
         return F.array_join(F.transform(column, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
 
-    counts = [F.size(F.filter("base", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) AS long) AS n_{kind}") for kind in credentials.BASE]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
