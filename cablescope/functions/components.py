@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Each round points every larger neighbour of a node at the node's smallest
     neighbour, then does the same among smaller neighbours. The number of
     rounds grows with the logarithm of the longest chain. Both steps are a
-    grouped minimum and a join with one row per node, so a node with any share
-    of the edges is pre-aggregated and its join partition can be split. Rounds
+    grouped minimum and a join with one row per node. The join shares its stage
+    with the grouping, so Spark does not split it: the task of a node with a
+    large share of the edges reads them all. Rounds
     are cut by tables in the shared work folder. Edges with a NULL end are
     ignored; a node linked only to itself is its own component.
     """

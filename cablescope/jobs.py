@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablescope.functions.joins import anti_join_null_safe
 from cablescope.operators import health as H
 from cablescope.operators import inventory as I
 from cablescope.operators import quality as Q
@@ -258,11 +257,12 @@ def capacity_documents(spark, tables_dir, as_of=AS_OF, out_dir: str | None = Non
 
 
 def capacity_history(
-    spark, tables_dir, as_ofs: Sequence[str] = HISTORY_AS_OFS, out_dir: str | None = None,
+    spark, tables_dir, as_ofs: Sequence[str] = HISTORY_AS_OFS, out_dir: str | None = None, at_once: int = 4,
 ) -> DataFrame:
     """Capacity report for every week, one partition per week under ``out_dir``.
 
-    Weeks already written under ``out_dir`` are not recomputed.
+    Weeks already written under ``out_dir`` are not recomputed. ``at_once``
+    weeks share a job; a run that is stopped keeps those of finished jobs.
     """
     out_dir = out_dir or run_folder(spark, "capacity_history")
     tables = _t(spark, tables_dir)
@@ -273,7 +273,7 @@ def capacity_history(
     def build(starts):
         return C.capacity_history(tables, [by_start[s] for s in starts])
 
-    return write_by_period(spark, build, list(by_start), "period_start", out_dir)
+    return write_by_period(spark, build, list(by_start), "period_start", out_dir, at_once)
 
 
 # ---- health -------------------------------------------------------------------------------
@@ -364,9 +364,12 @@ def node_channel_sets(spark, tables_dir) -> DataFrame:
 
 
 def node_health_history(
-    spark, tables_dir, first=FIRST_DAY, last=LAST_DAY, out_dir: str | None = None,
+    spark, tables_dir, first=FIRST_DAY, last=LAST_DAY, out_dir: str | None = None, at_once: int = 14,
 ) -> DataFrame:
-    """Node ranking for every day of a range, one partition per day under ``out_dir``."""
+    """Node ranking for every day of a range, one partition per day under ``out_dir``.
+
+    ``at_once`` days share a job; a run that is stopped keeps those of finished jobs.
+    """
     out_dir = out_dir or run_folder(spark, "node_health_history")
     tables = _t(spark, tables_dir)
 
@@ -374,7 +377,7 @@ def node_health_history(
         ranking = PH.node_health_range(tables, min(days), max(days))
         return ranking.where(F.col("ptime").isin(*[F.lit(d).cast("date") for d in days]))
 
-    return write_by_period(spark, build, PH.days_between(first, last), "ptime", out_dir)
+    return write_by_period(spark, build, PH.days_between(first, last), "ptime", out_dir, at_once)
 
 
 def node_signal_summary(spark, tables_dir, day=DAY) -> DataFrame:
@@ -430,6 +433,29 @@ def persistent_attention_nodes(spark, tables_dir, first=FIRST_DAY, last=LAST_DAY
                                         k, min_days)
 
 
+def fault_localization(spark, tables_dir, day=DAY, min_modems=5, min_share=0.25) -> DataFrame:
+    """Plant fault or home fault, for every modem with critical errors on a day."""
+    from cablescope.operators.faults import fault_localization as localized
+
+    t = _t(spark, tables_dir)
+    return localized(t.cm_scq_up_day_facts, t.channel_to_cmts_fiber_node, day, min_modems, min_share)
+
+
+def load_error_correlation(spark, tables_dir, min_days=3) -> DataFrame:
+    """Whether signal errors rise with load, per upstream service group."""
+    from cablescope.operators.faults import load_error_correlation as correlated
+
+    t = _t(spark, tables_dir)
+    return correlated(t.up_sg_util_facts, t.cm_scq_up_day_facts, t.up_channel_config, min_days)
+
+
+def plant_priority_report(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """Fiber nodes ranked by poor health and by upstream load together."""
+    from cablescope.plans.priority import plant_priority_report as report
+
+    return report(_t(spark, tables_dir), as_of)
+
+
 def sampled_modem_days(spark, tables_dir, fraction=0.01, seed=0) -> DataFrame:
     """Reproducible sample of modem-days with all their readings."""
     return H.sampled_modem_days(_t(spark, tables_dir)("cm_scq_up_day_facts", nan_as_null=False), fraction, seed)
@@ -447,31 +473,37 @@ def topology_snapshot_diff(spark, tables_dir) -> DataFrame:
     return TP.topology_snapshot_diff(_t(spark, tables_dir).channel_to_phy_fiber_node)
 
 
+def node_map_reconciliation(spark, tables_dir) -> DataFrame:
+    """Mappings that only the physical or only the CMTS node map has, with the modems affected."""
+    t = _t(spark, tables_dir)
+    return TP.node_map_reconciliation(t.channel_to_phy_fiber_node, t.channel_to_cmts_fiber_node, I.latest_day(t.cm_scq_up_day_facts))
+
+
 def channel_node_history(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
-    """Validity intervals of every channel-to-node mapping, kept in a history table.
+    """Validity intervals of every channel-to-node mapping, kept in a history under ``out_dir``.
 
-    A run merges all snapshots that the history under ``out_dir`` lacks, also
-    those older than its newest one, in one plan, and stores a new version.
-    Replaying snapshots changes nothing.
+    Snapshots may arrive late or again; only the CMTSs that they change are worked out anew.
     """
-    from pyspark.errors import AnalysisException
+    from cablescope.plans.histories import merge_history
 
-    out_dir = out_dir or run_folder(spark, "channel_node_history")
     phy = _t(spark, tables_dir).channel_to_phy_fiber_node
-    phy = phy.where(F.col("last_update_time").isNotNull())
-    schema = TP.channel_node_history(phy).schema
-    try:
-        version = spark.read.parquet(f"{out_dir}/history").agg(F.max("version")).first()[0] or 0
-    except AnalysisException:
-        version = 0
-    if version:
-        history = spark.read.schema(schema).parquet(f"{out_dir}/history/version={version}")
-        seen = TP.observed_mappings(history, spark.read.parquet(f"{out_dir}/snapshots/version={version}"))
-        if anti_join_null_safe(phy, seen, seen.columns).isEmpty():
-            return history
-        phy = phy.select(*seen.columns).unionByName(seen)
-    replaced(TP.cmts_snapshots(phy), f"{out_dir}/snapshots/version={version + 1}")
-    return replaced(TP.channel_node_history(phy), f"{out_dir}/history/version={version + 1}")
+    folder = f"{out_dir or run_folder(spark, 'channel_node_history')}/history"
+    return TP.validity(merge_history(phy, folder, TP.MAPPING[:1], TP.MAPPING[1:], "last_update_time"))
+
+
+def modem_location_history(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Where each modem was served over time, kept in a history under ``out_dir``.
+
+    Days may arrive late or again; only the modems that they change are worked out anew.
+    """
+    from cablescope.plans.histories import merge_history
+
+    t = _t(spark, tables_dir)
+    folder = f"{out_dir or run_folder(spark, 'modem_location_history')}/history"
+    location = ["cmts_id", "cable_mac", "sg_id"]
+    runs = merge_history(I.modem_locations(t.cm_scq_up_day_facts, t.up_channel_config), folder, ["cm_mac"], location, "ptime")
+    return runs.select("cm_mac", *location, F.col("first").alias("first_day"), F.col("last").alias("last_day"),
+                       F.size("times").cast("bigint").alias("days"), F.col("next").isNull().alias("is_current"))
 
 
 def _split_samples(spark, tables_dir, out_dir: str) -> DataFrame:
@@ -501,6 +533,15 @@ def sample_validation(spark, tables_dir, out_dir: str | None = None) -> DataFram
     return _split_samples(spark, tables_dir, out_dir or run_folder(spark, "sample_validation"))
 
 
+def report_readiness(spark, tables_dir, day=DAY) -> DataFrame:
+    """CMTSs with no data or too little for the day, in each fact table."""
+    from cablescope.schemas import TABLES
+
+    t = _t(spark, tables_dir)
+    facts = ("up_sg_util_facts", "down_sg_util_facts", "up_util_facts", "cm_scq_up_day_facts", "cm_data_day_facts", "cm_status_day_facts")
+    return Q.report_readiness({name: (TABLES[name].time_column, t(name, nan_as_null=False)) for name in facts}, day)
+
+
 def duplicate_row_audit(spark, tables_dir) -> DataFrame:
     """Exact repeated rows per telemetry table."""
     from cablescope.schemas import TABLES
@@ -523,6 +564,13 @@ def load_source_tables(spark, tables_dir, out_dir: str | None = None, run: str |
     return land(spark, tables_dir, out_dir or run_folder(spark, "landing"), run=run)
 
 
+def load_text_extracts(spark, extracts_dir, out_dir: str | None = None, run: str | None = None) -> DataFrame:
+    """Land the eleven tables from headed text extracts (``<name>.csv``); the rows that do not fit their types."""
+    from cablescope.sources.landing import load_text_extracts as land
+
+    return land(spark, extracts_dir, out_dir or run_folder(spark, "landing"), run=run)
+
+
 def validate_and_split_samples(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """Write clean samples and quarantined rejects; return counts per source and reason."""
     return Q.reject_counts(_split_samples(spark, tables_dir, out_dir or run_folder(spark, "sample_validation")))

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from cablescope.functions.expressions import CATEGORY_RANK, clip
 from cablescope.functions.joins import anti_join_null_safe, join_null_safe
+from cablescope.functions.ranking import ranked
 from cablescope.operators.filters import DayLike, day_slice
+from cablescope.session import stored
 
 DAY_COLUMNS = (
     "ptime", "path_2", "cmts_id", "cm_mac", "channel_name", "cer_max", "ccer_max",
@@ -179,16 +181,13 @@ def node_category_counts(worst: DataFrame) -> DataFrame:
 
 
 def score_nodes(counts: DataFrame, weights: Sequence[float] = (45.0, 25.0, 30.0)) -> DataFrame:
-    """Health score relative to the day's largest node, and attention priority.
-
-    The day's nodes share one window partition; that is one row per node, so
-    its size follows the plant, not the readings.
-    """
+    """Health score relative to the day's largest node, and attention priority; no task holds all nodes of a day."""
     wc, ww, ws = weights
-    day = Window.partitionBy("ptime")
+    counts = stored(counts, "node-counts")
+    largest = counts.groupBy("ptime").agg(F.max("total_modems").alias("largest"))
     c, w, t = F.col("critical"), F.col("warning"), F.col("total_modems")
     scored = (
-        counts.withColumn("largest", F.max("total_modems").over(day))
+        counts.join(largest, "ptime")
         .withColumn("critical_rate", c / t)
         .withColumn("warning_rate", w / t)
         .withColumn("node_size_amplified", (c + w) * (t / F.col("largest")))
@@ -196,8 +195,7 @@ def score_nodes(counts: DataFrame, weights: Sequence[float] = (45.0, 25.0, 30.0)
             F.lit(100.0) - F.lit(wc) * F.col("critical_rate") - F.lit(ww) * F.col("warning_rate")
             - F.lit(ws) * (F.col("node_size_amplified") / t), 0.0, 100.0))
     )
-    rank = F.row_number().over(day.orderBy("health_score", "fiber_node", "cmts_id"))
-    return scored.withColumn("attention_priority", rank).drop("largest")
+    return ranked(scored.drop("largest"), ["health_score", "fiber_node", "cmts_id"], "attention_priority", by=["ptime"])
 
 
 REPORT_COLUMNS = (

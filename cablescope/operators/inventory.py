@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cablescope.functions.ranking import ranked
 from cablescope.operators.filters import latest_snapshot
 from cablescope.schemas import MAC_DOMAIN, SERVICE_GROUP, UPSTREAM_GROUP
 
@@ -204,15 +205,13 @@ def unmatched_attributes(readings: DataFrame, attributes: DataFrame) -> DataFram
 def sg_subscriber_load(util: DataFrame, counts: DataFrame) -> DataFrame:
     """Weekly peak per 100 modems, ranked for node splitting.
 
-    The ranking is global, over one row per service group.
+    The ranking is global; no task holds all groups.
     """
     pairs = util.join(counts.select(*SERVICE_GROUP, "us_cm_count"), list(SERVICE_GROUP), "inner")
     pairs = pairs.where(F.col("us_cm_count") > 0).withColumn(
         "util_per_100_modems", F.lit(100.0) * F.col("us_max_util") / F.col("us_cm_count"))
-    order = Window.orderBy(F.col("util_per_100_modems").desc_nulls_last(),
-                           *[F.col(c).asc_nulls_last() for c in UPSTREAM_GROUP])
-    return pairs.select(*UPSTREAM_GROUP, "us_max_util", "us_cm_count", "util_per_100_modems",
-                        F.row_number().over(order).alias("rank"))
+    order = [F.desc_nulls_last("util_per_100_modems"), *map(F.asc_nulls_last, UPSTREAM_GROUP)]
+    return ranked(pairs.select(*UPSTREAM_GROUP, "us_max_util", "us_cm_count", "util_per_100_modems"), order, "rank")
 
 
 def capability_mix_per_node(
@@ -236,3 +235,10 @@ def capability_mix_per_node(
         F.count_if(present & ~known).alias("unknown"),
     )
 
+
+
+def modem_locations(readings: DataFrame, config: DataFrame) -> DataFrame:
+    """``(cm_mac, cmts_id, cable_mac, sg_id, ptime)``: the configured service groups of each modem's channels by day."""
+    listed = config.select(*SERVICE_GROUP, "channel_name").distinct()
+    used = readings.select("cm_mac", "ptime", "cmts_id", "channel_name").dropna().distinct()
+    return used.join(listed, ["cmts_id", "channel_name"]).select("cm_mac", *SERVICE_GROUP, "ptime").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cablescope.functions.components import connected_components
 from cablescope.functions.joins import semi_join_null_safe
+from cablescope.operators.intervals import runs
 
 MAPPING = ("cmts_id", "channel_name", "fiber_node", "direction")
 
@@ -87,41 +88,35 @@ def topology_snapshot_diff(phy: DataFrame) -> DataFrame:
         F.when(F.col("now"), F.lit("added")).otherwise(F.lit("removed")).alias("change"))
 
 
+def validity(mapping_runs: DataFrame) -> DataFrame:
+    """Validity intervals from the ``runs`` of mappings over their CMTS's snapshots."""
+    return mapping_runs.select(*MAPPING, F.col("first").alias("valid_from"), F.col("next").alias("valid_to"),
+                               F.col("next").isNull().alias("is_current"))
+
+
 def channel_node_history(phy: DataFrame) -> DataFrame:
-    """Validity intervals of each mapping over its CMTS's snapshots.
+    """Validity intervals of each mapping over its CMTS's snapshots."""
+    return validity(runs(phy, MAPPING[:1], MAPPING[1:], "last_update_time"))
 
-    A CMTS's snapshots are numbered; runs of consecutive numbers holding a
-    mapping become intervals (gaps and islands). The window over snapshots
-    runs on one row per CMTS and snapshot.
-    """
-    maps = (phy.select(*MAPPING, F.col("last_update_time").alias("t"))
-            .where(F.col("t").isNotNull()).distinct())
-    cmts_snaps = maps.select(F.col("cmts_id").alias("s_cmts"), F.col("t").alias("s_t")).distinct()
-    w = Window.partitionBy("s_cmts").orderBy("s_t")
-    cmts_snaps = (cmts_snaps.withColumn("idx", F.row_number().over(w))
-                  .withColumn("next_t", F.lead("s_t").over(w)))
-    indexed = maps.join(cmts_snaps, maps["cmts_id"].eqNullSafe(cmts_snaps["s_cmts"])
-                        & (maps["t"] == cmts_snaps["s_t"]))
-    indexed = indexed.select(*MAPPING, "t", "idx", "next_t")
-    island = F.col("idx") - F.row_number().over(Window.partitionBy(*MAPPING).orderBy("idx"))
-    runs = indexed.withColumn("island", island).groupBy(*MAPPING, "island").agg(
-        F.min("t").alias("valid_from"), F.max_by("next_t", "idx").alias("valid_to"))
-    return runs.select(*MAPPING, "valid_from", "valid_to",
-                       F.col("valid_to").isNull().alias("is_current"))
-
-
-def cmts_snapshots(phy: DataFrame) -> DataFrame:
-    """The snapshot times ``t`` of each CMTS."""
-    return phy.select("cmts_id", F.col("last_update_time").alias("t")).where("t IS NOT NULL").distinct()
-
-
-def observed_mappings(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The snapshot rows that ``history`` was built from, one per mapping and time.
-
-    ``history`` is a result of ``channel_node_history``, ``snapshots`` one of
-    ``cmts_snapshots`` for the same rows.
+
+def node_map_reconciliation(phy: DataFrame, node_map: DataFrame, day_readings: DataFrame) -> DataFrame:
+    """Channel-to-node mappings that only one of the two node maps has, and the modems on the channel.
+
+    Each CMTS counts with its own latest physical snapshot. ``day_readings``
+    are the readings of the day whose modems are counted.
     """
-    seen = snapshots.select(F.col("cmts_id").alias("s_cmts"), "t")
-    held = (F.col("cmts_id").eqNullSafe(F.col("s_cmts")) & (F.col("t") >= F.col("valid_from"))
-            & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to"))))
-    return history.join(seen, held).select(*MAPPING, F.col("t").alias("last_update_time"))
+    channel = ["cmts_id", "channel_name"]
+    latest = phy.groupBy("cmts_id").agg(F.max("last_update_time").alias("last_update_time"))
+    physical = phy.join(latest, ["cmts_id", "last_update_time"]).where("direction = 'UP'")
+    both = (physical.select(*channel, "fiber_node", F.lit("physical").alias("map"))
+            .unionByName(node_map.select(*channel, "fiber_node", F.lit("cmts").alias("map"))).dropna())
+    mappings = both.groupBy(*channel, "fiber_node").agg(F.collect_set("map").alias("maps"))
+    nodes = both.groupBy(*channel).agg(*[
+        F.array_sort(F.collect_set(F.when(F.col("map") == other, F.col("fiber_node")))).alias(f"not_{own}")
+        for own, other in (("physical", "cmts"), ("cmts", "physical"))])
+    modems = day_readings.groupBy(*channel).agg(F.count_distinct("cm_mac").alias("modems"))
+    found = mappings.where(F.size("maps") == 1).withColumn("found_in", F.col("maps")[0])
+    return (found.join(nodes, channel).join(modems, channel, "left").select(
+        *channel, "fiber_node", "found_in",
+        F.when(F.col("found_in") == "physical", F.col("not_physical")).otherwise(F.col("not_cmts")).alias("other_nodes"),
+        F.coalesce("modems", F.lit(0)).cast("bigint").alias("modems")))

@@ -1,9 +1,8 @@
 """Write a report one partition per period, redoing only missing periods.
 
-All missing periods are computed by one plan and written by one job with
-dynamic partition overwrite, so a rerun replaces exactly the periods it
-recomputes and never touches the others. Periods already present are not
-recomputed after a stop.
+Missing periods are computed in groups, each by one plan and one job with
+dynamic partition overwrite. A run that is stopped keeps the groups it has
+finished; the next run computes only the periods that are still missing.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ def write_by_period(
     periods: Sequence[str],
     column: str,
     out_dir: str,
+    at_once: int = 14,
 ) -> DataFrame:
-    """Compute the periods not yet under ``out_dir``, write them, read all back.
+    """Compute the periods not yet under ``out_dir``, ``at_once`` in a job, write them, read all back.
 
     ``build(periods)`` returns rows for the given period values with
     ``column`` holding the period value; its schema is the result schema.
@@ -39,13 +39,15 @@ def write_by_period(
     wanted = [str(p) for p in periods]
     done = existing_partitions(spark, out_dir, column)
     missing = [p for p in wanted if p not in done]
-    built = build(missing or wanted[:1])
-    schema = built.schema
-    if missing:
+    schema = None
+    for k in range(0, len(missing), at_once):
+        built = build(missing[k:k + at_once])
+        schema = built.schema
         # One task writes a period unless it is large, so periods hold few files.
         (built.hint("rebalance", F.col(column)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(out_dir))
+    schema = schema or build(wanted[:1]).schema
     try:
         stored = spark.read.parquet(out_dir)
     except AnalysisException:

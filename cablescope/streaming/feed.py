@@ -1,9 +1,10 @@
 """Streaming downstream utilization feed.
 
 New samples are published once per (hub, CMTS, MAC domain, sample time), however
-late they come: each batch is compared with the keys published before, which
-are stored by day, so only the days of the batch are read. Documents carry ids
-hashed from the key, and a replayed batch overwrites its own output.
+late they come. Spark's state store remembers the keys published, so a batch
+costs the same however many came before it. Documents carry ids hashed from the
+key, and a replayed batch overwrites its own output. Use the RocksDB state store
+for a feed that runs for long: it keeps the keys on disk and saves only changes.
 """
 
 from __future__ import annotations
@@ -11,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cablescope.functions.joins import anti_join_null_safe
 from cablescope.plans.feed import downstream_documents
 from cablescope.schemas import DOWNSTREAM_GROUP
-from cablescope.session import stored
 from cablescope.sinks.documents import write_documents
 from cablescope.streaming.source import table_stream
 
@@ -30,26 +29,16 @@ def run_downstream_feed(
     processing-time trigger and return the running query.
     """
     stream = table_stream(spark, tables_dir, "down_sg_util_facts", max_files_per_trigger)
-    key = [*DOWNSTREAM_GROUP, "start_time"]
-    published = f"{out_dir}/published"
+    stream = stream.dropDuplicates([*DOWNSTREAM_GROUP, "start_time"])
 
     def publish(batch, batch_id):
-        batch = batch.dropDuplicates(key).withColumn("day", F.to_date("start_time"))
-        seen = batch.limit(0).select(*key, "day")
-        if batch_id > 0:
-            days = [r[0] for r in batch.select("day").distinct().collect()]  # one for each calendar day
-            seen = (spark.read.schema(seen.withColumn("batch", F.lit(0)).schema).parquet(published)
-                    .where((F.col("batch") != int(batch_id)) & (F.col("day").isin(days) | F.col("day").isNull())))
-        new = stored(anti_join_null_safe(batch, seen.select(*key), key), "feed-batch")
-        docs = downstream_documents(new)
+        docs = downstream_documents(batch)
         if sender is not None:
             write_documents(docs, sender=sender)
         else:
             # One partition per micro-batch: a replayed batch replaces only its own folder.
             write_documents(docs.withColumn("batch", F.lit(int(batch_id))),
                             target=f"{out_dir}/documents", partition_col="batch", periods=[str(batch_id)])
-        (new.select(*key, "day", F.lit(int(batch_id)).alias("batch")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(published))
 
     writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(publish)
     if every:

@@ -10,6 +10,9 @@ ones above the threshold to ``alerts/batch=<id>``, both with overwrite, so a
 batch replayed after a restart rewrites its own folders and nothing is
 emitted twice.
 
+Samples without a time belong to no hour. A second query on the same stream,
+with a checkpoint of its own, keeps them in ``untimed/batch=<id>``.
+
 A bounded run can close its input: the hours still open when the input is
 exhausted are then final too and are written once, as batch ``closed``.
 Close only when no more samples will arrive for those hours.
@@ -76,18 +79,25 @@ def run_hourly_peaks(
 
     Without ``every``: every file available now, then stop (closing the
     input if asked). With ``every``: keep running on that processing-time
-    trigger and return the running query; hours are emitted as the
-    watermark passes them. The checkpoint under ``out_dir`` remembers
+    trigger and return the running query of the peaks (``spark.streams`` also has
+    that of untimed samples); hours are emitted as the watermark passes them. The checkpoint under ``out_dir`` remembers
     finished batches, so a later call continues with new files only.
     """
     stream = table_stream(spark, tables_dir, "up_sg_util_facts", max_files_per_trigger)
-    writer = (hourly_peak_stream(stream, lateness).writeStream.outputMode("append")
-              .option("checkpointLocation", f"{out_dir}/checkpoint")
-              .foreachBatch(lambda df, i: _write_batch(df, i, out_dir, threshold)))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def keep_untimed(batch: DataFrame, batch_id) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/untimed/batch={batch_id}")
+
+    untimed = (stream.where(F.col("start_time").isNull()).writeStream.option("checkpointLocation", f"{out_dir}/untimed_checkpoint")
+               .foreachBatch(keep_untimed).trigger(**trigger).start())
+    query = (hourly_peak_stream(stream, lateness).writeStream.outputMode("append")
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .foreachBatch(lambda df, i: _write_batch(df, i, out_dir, threshold)).trigger(**trigger).start())
     if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+        return query
     query.awaitTermination()
+    untimed.awaitTermination()
     if close_input:
         _close(spark, tables_dir, out_dir, query, threshold)
     return None

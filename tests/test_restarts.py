@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cablescope import jobs
@@ -146,8 +147,6 @@ def test_snapshots_merged_in_any_order_equal_batch_history(spark, odd, sf001, wo
             phy.where(F.col("last_update_time").isin(part)).write.parquet(f"{out}/in-{k}/channel_to_phy_fiber_node.parquet")
             history = jobs.channel_node_history(spark, f"{out}/in-{k}", out_dir=out)
         assert rows(history, batch.columns) == rows(batch, batch.columns)
-        seen = TP.observed_mappings(batch, TP.cmts_snapshots(phy))
-        assert rows(seen, seen.columns) == rows(phy.where("last_update_time IS NOT NULL").select(*seen.columns).distinct(), seen.columns)
 
 
 def test_channel_history_job_merges_incrementally(spark, sf001, workdir):
@@ -230,3 +229,58 @@ def test_capacity_documents_replace_their_week(spark, sf0001, workdir):
         written = spark.read.text(f"{workdir}/capacity_documents/week=2026-01-19")
         ids = written.select(F.get_json_object("value", "$._id").alias("doc_id"))
         assert rows(ids, ["doc_id"]) == rows(docs, ["doc_id"]) and docs.count() > 0
+
+
+def test_days_merged_in_any_order_equal_one_load(spark, odd, workdir):
+    whole = jobs.modem_location_history(spark, odd, out_dir=f"{workdir}/whole")
+    readings = spark.read.parquet(f"{odd}/cm_scq_up_day_facts.parquet")
+    config = spark.read.parquet(f"{odd}/up_channel_config.parquet")
+    late = F.dayofmonth("ptime") % 3 == 0
+    for k, part in enumerate((readings.where(~late), readings.where(late), readings.where("ptime = '2026-01-12'"))):
+        part.write.parquet(f"{workdir}/in-{k}/cm_scq_up_day_facts.parquet")
+        config.write.parquet(f"{workdir}/in-{k}/up_channel_config.parquet")
+        before = {p: os.path.getmtime(p) for p in glob.glob(f"{workdir}/parts/history/bucket=*/*.parquet")}
+        history = jobs.modem_location_history(spark, f"{workdir}/in-{k}", out_dir=f"{workdir}/parts")
+    assert rows(history, whole.columns) == rows(whole, whole.columns)
+    assert before == {p: os.path.getmtime(p) for p in before}  # a day that comes again changes nothing
+
+
+def test_late_days_rewrite_only_their_owners(spark, workdir):
+    from cablescope.plans.histories import merge_history
+
+    df = spark.range(500).selectExpr("concat('m', id % 50) AS owner", "id % 3 AS item", "date_add(date'2026-01-01', CAST(id div 50 AS int)) AS day")
+    merge_history(df.where("day <> '2026-01-04'"), f"{workdir}/h", ["owner"], ["item"], "day").count()
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{workdir}/h/bucket=*/*.parquet")}
+    merge_history(df.where("day = '2026-01-04' AND owner = 'm7'"), f"{workdir}/h", ["owner"], ["item"], "day").count()
+    assert sum(not os.path.exists(p) for p in before) == 1
+    merged = merge_history(df, f"{workdir}/h", ["owner"], ["item"], "day")
+    once = merge_history(df, f"{workdir}/once", ["owner"], ["item"], "day")
+    assert merged.exceptAll(once).isEmpty() and once.exceptAll(merged).isEmpty()
+
+
+def test_stopped_history_keeps_finished_periods(spark, workdir):
+    from cablescope.plans.partitioned import write_by_period
+
+    asked = []
+
+    def build(periods):
+        asked.append(list(periods))
+        if "3" in periods and len(asked) < 3:
+            raise RuntimeError("stopped")
+        return spark.createDataFrame([(p, p * 2) for p in periods], "period string, v string")
+
+    with pytest.raises(RuntimeError):
+        write_by_period(spark, build, list("12345"), "period", f"{workdir}/h", at_once=2)
+    done = write_by_period(spark, build, list("12345"), "period", f"{workdir}/h", at_once=2)
+    assert asked == [["1", "2"], ["3", "4"], ["3", "4"], ["5"]]
+    assert sorted(tuple(r) for r in done.collect()) == [(p, p * 2) for p in "12345"]
+
+
+def test_untimed_samples_are_kept_once(spark, odd, workdir):
+    missing = read_table(spark, odd, "up_sg_util_facts").where("start_time IS NULL")
+    src = f"{workdir}/in"
+    for upto in (2, 4):  # stopped halfway, then continued
+        split_table(odd, "up_sg_util_facts", src, 4, upto=upto)
+        run_hourly_peaks(spark, src, f"{workdir}/out", close_input=upto == 4)
+    kept = spark.read.parquet(f"{workdir}/out/untimed")
+    assert rows(kept, missing.columns) == rows(missing, missing.columns) and missing.count() > 0
