@@ -38,7 +38,7 @@ def test_errors_against_load(spark):
     days = [DAY + dt.timedelta(days=k) for k in range(4)]
     samples = [("hub", "C1", "mac", g, dt.datetime.combine(d, dt.time(k)), u - k) for g in (1, 2, 3) for d, u in zip(days, (20.0, 40.0, 60.0, 80.0)) for k in (0, 5)]
     # Of 4 modems 0, 1, 2 and 3 are impaired on channel a, always 1 on channel b; group 3 has two days only.
-    readings = [reading(f"m{k}", c, 0.5 if k < n else 0.0, day=d) for n, d in enumerate(days) for k in range(4) for c, n in (("a", n), ("b", 1))]
+    readings = [reading(f"m{k}", c, 0.5 if k < bad else 0.0, day=d) for n, d in enumerate(days) for k in range(4) for c, bad in (("a", n), ("b", 1))]
     readings += [reading("m", "c", 0.5, day=d) for d in days[:2]] + readings[:3]
     config = [("C1", "mac", 1, "a"), ("C1", "mac", 1, "a"), ("C1", "mac", 2, "b"), ("C1", "mac", 3, "c"), ("C1", None, 1, "a")]
     got = faults.load_error_correlation(frame(spark, "up_sg_util_facts", samples), frame(spark, "cm_scq_up_day_facts", readings),
