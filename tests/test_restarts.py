@@ -175,7 +175,7 @@ def test_landed_tables_prune_day_partitions(spark, sf001, workdir):
     assert rows(from_landed, from_files.columns) == rows(from_files, from_files.columns)
     buf = io.StringIO()
     with redirect_stdout(buf):
-        from_landed.explain(mode="formatted")
+        jobs.node_category_counts(spark, Tables(spark, landed, layout="landed")).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
     mix = jobs.I.modem_profile_mix(jobs.I.latest_day(Tables(spark, landed, layout="landed").cm_data_day_facts))
     assert rows(mix, mix.columns) == rows(jobs.modem_profile_mix(spark, sf001), mix.columns)

@@ -99,9 +99,7 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, name):
 
 
 def test_day_and_window_filters_reach_the_scan(spark, sf001):
-    from cablescope.plans.health import node_health_report
-
-    plan = _plan(node_health_report(Tables(spark, sf001), "2026-01-25"))
+    plan = _plan(jobs.node_category_counts(spark, sf001))  # what the node ranking stores before it ranks
     assert "EqualTo(ptime,2026-01-25)" in plan
     plan = _plan(jobs.upstream_utilization(spark, sf001))
     assert "GreaterThanOrEqual(start_time,2026-01-19T06:00)" in plan
