@@ -3,8 +3,10 @@
 Vectors are grouped in lists around centroids; a vector near the boundary of
 several lists stands in each of them. A graph over the centroids, held in
 memory, finds the lists near a vector. A query visits every list whose centroid
-is at most a calibrated ratio farther than the nearest one. Long lists are
-split in blocks, so that no task holds more than a block of either side.
+is at most a calibrated ratio farther than those around it. The number of lists
+grows with the square root of the table, so the share of the table that a query
+meets falls as the table grows. Long lists are split in blocks, so that no task
+holds more than a block of either side.
 """
 
 from __future__ import annotations
@@ -21,15 +23,19 @@ from pyspark.sql import types as T
 from cablescope.llm.text import matrix, usable
 from cablescope.session import stored
 
-#: About so many rows fit the centroids; so many of them make one centroid on average.
-SAMPLE, PER_LIST = 20_000, 80
+#: Lists for each unit of the square root of the number of rows, and the fewest rows of a list on average.
+LISTS, PER_LIST = 4, 20
+#: Rows that fit the centroids: so many, or ``FIT`` for each centroid if that is more.
+SAMPLE, FIT = 20_000, 5
 #: A vector stands in up to COPIES lists whose centroids are at most BOUNDARY times as far as the nearest.
-COPIES, BOUNDARY = 4, 1.1
+COPIES, BOUNDARY = 2, 1.1
 NEIGHBOURS = 16
-#: Share of true neighbours, among sampled rows, that the visited lists must hold.
-RECALL = 0.97
-#: Vectors and queries of one list that meet in one task.
-BLOCK, QUERY_BLOCK = 20_000, 2_000
+#: Queries measure the ratio from the centroid of this rank: the nearest one alone says little about how sparse the place is.
+PIVOT = 8
+#: Share of the true neighbours of ``ASKED`` rows, found among all rows, that the visited lists must hold.
+RECALL, ASKED = 0.93, 100
+#: Vectors and queries of one list that meet in one task, and pairs of them that are compared at once.
+BLOCK, QUERY_BLOCK, PAIRS = 20_000, 2_000, 1 << 20
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -37,76 +43,103 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] - 2 * (a @ b.T) + (b * b).sum(1), 0))
 
 
+def _parts(rows: np.ndarray, columns: int) -> list[np.ndarray]:
+    """``rows`` in parts that give at most ``PAIRS`` pairs with ``columns`` others."""
+    step = max(1, PAIRS // max(columns, 1))
+    return [rows[at:at + step] for at in range(0, len(rows), step)]
+
+
 @dataclass
 class Centroids:
-    """Centres of the lists with a graph of neighbours, and the ratio that queries use."""
+    """Centres of the lists with a graph of neighbours, and how far queries look."""
 
     centres: np.ndarray
     graph: np.ndarray
+    #: The median distance of a vector from its centre; the ratio is never measured from less.
+    typical: float
     ratio: float = 1.0
+    width: int = COPIES
 
     @classmethod
-    def fit(cls, sample: np.ndarray) -> Centroids:
+    def fit(cls, sample: np.ndarray, lists: int) -> Centroids:
         rng = np.random.default_rng(0)
-        k = max(1, len(sample) // PER_LIST)
+        k = min(lists, len(sample))
         centres = sample[rng.permutation(len(sample))[:k]].copy()
-        for _ in range(12):
-            nearest = distances(sample, centres).argmin(1)
-            n = np.bincount(nearest, minlength=k)
+        for _ in range(6):
+            gaps = (distances(part, centres) for part in _parts(sample, k))
+            own, gap = (np.concatenate(x) for x in zip(*((far.argmin(1), far.min(1)) for far in gaps)))
+            n = np.bincount(own, minlength=k)
             sums = np.zeros_like(centres)
-            np.add.at(sums, nearest, sample)
+            np.add.at(sums, own, sample)
             centres[n > 0] = sums[n > 0] / n[n > 0, None]
-            # Balance: centres of short lists move into long ones.
-            long = np.flatnonzero(n[nearest] > 3 * PER_LIST)
-            short = np.flatnonzero(n < PER_LIST // 4)[:len(long) // PER_LIST]
+            # Balance: centres of short lists move into long ones, but not onto copies of one vector.
+            usual = len(sample) / k
+            long = np.flatnonzero((n[own] > 3 * usual) & (gap > 1e-6 * gap.max()))
+            short = np.flatnonzero(n < usual / 4)[:int(len(long) / usual)]
             centres[short] = sample[rng.permutation(long)[:len(short)]]
-        order = np.argsort(distances(centres, centres), axis=1)[:, 1:NEIGHBOURS + 1]
+        near = [np.argsort(distances(part, centres), axis=1)[:, 1:NEIGHBOURS + 1] for part in _parts(centres, k)]
         # A ring through all centres keeps the graph in one piece.
-        found = cls(centres, np.hstack([order, (np.arange(k)[:, None] + 1) % k]))
-        found.calibrate(sample, rng)
-        return found
+        graph = np.hstack([np.concatenate(near), (np.arange(k)[:, None] + 1) % k])
+        gaps = np.concatenate([distances(part, centres).min(1) for part in _parts(sample[:2000], k)])
+        return cls(centres, graph, float(np.median(gaps)))
 
-    def near(self, points: np.ndarray, ratio: float) -> np.ndarray:
-        """Distances to the centres that the graph search meets; infinite for the others.
+    def near(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of about the ``width`` nearest centres of each point and their distances, nearest first.
 
-        The search follows the nearest centre not yet expanded until that one
-        lies clearly beyond ``ratio`` times the nearest found.
+        The search keeps the nearest centres met so far and follows the graph
+        from each of them until none is left to follow.
         """
+        k = len(self.centres)
+        width = min(width, k)
+        entry = np.unique(np.linspace(0, k - 1, max(width, int(k ** 0.5))).astype(int))
+        far = distances(points, self.centres[entry])
+        order = np.argsort(far, axis=1)[:, :width]
+        met, far = entry[order], np.take_along_axis(far, order, 1)
+        done = np.zeros(met.shape, bool)
         rows = np.arange(len(points))
-        known = np.full((len(points), len(self.centres)), np.inf)
-        done = np.zeros(known.shape, bool)
-        entry = np.unique(np.linspace(0, len(self.centres) - 1, 16).astype(int))
-        known[:, entry] = distances(points, self.centres[entry])
         while len(rows):
-            ahead = np.where(done[rows], np.inf, known[rows])
-            at = ahead.argmin(1)
-            step = ahead[np.arange(len(rows)), at]
-            going = np.isfinite(step) & ((step <= known[rows].min(1) * max(1.1, ratio) * 1.05) | (done[rows].sum(1) < 8))
+            at = np.where(done[rows], np.inf, far[rows]).argmin(1)
+            going = ~done[rows, at]
             rows, at = rows[going], at[going]
             done[rows, at] = True
-            next_ = self.graph[at]
+            next_ = np.sort(self.graph[met[rows, at]], axis=1)
             gap = self.centres[next_] - points[rows, None]
-            known[rows[:, None], next_] = np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
-        return known
-
-    def lists(self, points: np.ndarray) -> np.ndarray:
-        """Which lists each vector stands in."""
-        far = self.near(points, BOUNDARY)
-        limit = np.minimum(far.min(1) * BOUNDARY, np.partition(far, min(COPIES, far.shape[1]) - 1, axis=1)[:, min(COPIES, far.shape[1]) - 1])
-        return far <= limit[:, None]
-
-    def calibrate(self, sample: np.ndarray, rng: np.random.Generator) -> None:
-        """Set the smallest ratio at which sampled queries find enough of their true neighbours."""
-        asked = rng.permutation(len(sample))[:300]
-        true = np.argsort(distances(sample[asked], sample), axis=1)[:, 1:11]
-        held = self.lists(sample[true.ravel()]).reshape(*true.shape, -1)
-        far = distances(sample[asked], self.centres)
-        need = np.where(held, far[:, None], np.inf).min(2) / np.maximum(far.min(1), 1e-300)[:, None]
-        self.ratio = float(np.quantile(need, RECALL, method="higher")) if need.size else 1.0
+            gap = np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
+            gap[(next_[:, :, None] == met[rows][:, None]).any(2)] = np.inf
+            gap[:, 1:][next_[:, 1:] == next_[:, :-1]] = np.inf
+            numbers, gaps = np.hstack([met[rows], next_]), np.hstack([far[rows], gap])
+            flags = np.hstack([done[rows], ~np.isfinite(gap)])
+            order = np.argsort(gaps, axis=1, kind="stable")[:, :width]
+            met[rows], far[rows], done[rows] = (np.take_along_axis(x, order, 1) for x in (numbers, gaps, flags))
+        return met, far
+
+    def lists(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists near each vector, and which of them it stands in."""
+        met, far = self.near(points, 4 * COPIES)
+        return met[:, :COPIES], far[:, :COPIES] <= far[:, :1] * BOUNDARY
+
+    def visits(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists near each query, and which of them it visits."""
+        met, far = self.near(points, self.width)
+        return met, far <= np.maximum(far[:, :PIVOT][:, -1:], self.typical) * self.ratio
+
+    def calibrate(self, asked: np.ndarray, which: np.ndarray, neighbours: np.ndarray) -> None:
+        """Set the smallest ratio at which the rows ``asked`` find enough of their true ``neighbours``.
+
+        ``which`` gives the number of the asked row that each neighbour belongs to.
+        """
+        if not len(neighbours):
+            return
+        far = distances(asked, self.centres)
+        least = np.maximum(np.sort(far, axis=1)[:, :PIVOT][:, -1], self.typical)
+        met, held = self.lists(neighbours)
+        need = np.where(held, far[which[:, None], met], np.inf).min(1) / np.maximum(least[which], 1e-300)
+        self.ratio = float(np.quantile(need, RECALL, method="higher"))
+        self.width = int((far <= least[:, None] * self.ratio).sum(1).max() * 1.1) + 8
 
 
-def _place(model, visiting: bool, sizes: np.ndarray | None = None, least: int = 0):
-    """Each row once for every list that it stands in or visits."""
+def _place(model, sizes: np.ndarray | None = None, least: int = 0):
+    """Each row once for every list that it stands in or, given the lists' sizes, visits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids: Centroids = model.value
@@ -114,47 +147,101 @@ def _place(model, visiting: bool, sizes: np.ndarray | None = None, least: int =
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 points = matrix(part.column("vector"))
-                if visiting:
-                    far = centroids.near(points, centroids.ratio)
-                    chosen = far <= far.min(1, keepdims=True) * centroids.ratio
-                    for k in np.flatnonzero(chosen @ sizes < least):  # too few vectors there: take the nearest lists that hold enough
+                met, chosen = centroids.lists(points) if sizes is None else centroids.visits(points)
+                row, place = np.nonzero(chosen)
+                number = met[row, place]
+                if sizes is not None:  # too few vectors there: take the nearest lists that hold enough
+                    few = np.flatnonzero((sizes[met] * chosen).sum(1) < least)
+                    keep = ~np.isin(row, few)
+                    row, number = row[keep], number[keep]
+                    for k in few:
                         order = distances(points[k:k + 1], centroids.centres)[0].argsort()
-                        chosen[k, order[:np.searchsorted(np.cumsum(sizes[order]), least) + 1]] = True
-                else:
-                    chosen = centroids.lists(points)
-                row, number = np.nonzero(chosen)
+                        order = order[:np.searchsorted(np.cumsum(sizes[order]), least) + 1]
+                        row, number = np.append(row, np.full(len(order), k)), np.append(number, order)
+                first = np.zeros(len(row), bool)
+                first[np.unique(row, return_index=True)[1]] = True
                 part = part.take(pa.array(row))
-                first = np.concatenate([[True], row[1:] != row[:-1]]) if len(row) else np.zeros(0, bool)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(number.astype(np.int32)), pa.array(first)],
                                                  names=[*part.schema.names, "list", "first"])
 
     return run
 
 
+def closest(asks: np.ndarray, asked: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(place in ``asks``, place in ``ids``, distance) of the ``k`` nearest points of each asked row, itself left out."""
+    squares, out = (points * points).sum(1), []
+    for part in _parts(np.arange(len(asks)), len(ids)):
+        own = asks[part, None] == ids
+        near = squares - 2 * (asked[part] @ points.T)
+        near[own] = np.inf
+        last = min(k, len(ids)) - 1
+        limit = np.partition(near, last, axis=1)[:, last, None]
+        slack = 1e-9 * (squares + (asked[part] ** 2).sum(1)[:, None])
+        query, place = np.nonzero((near <= limit + slack) & ~own)
+        score = np.zeros(len(query))
+        for at in range(0, len(query), PAIRS // 16):  # the exact measure, for the few that may be among the nearest
+            few = slice(at, at + PAIRS // 16)
+            gap = points[place[few]] - asked[part[query[few]]]
+            score[few] = np.sqrt((gap * gap).sum(1))
+        order = np.lexsort((ids[place], score, query))
+        query = query[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        out.append((part[query[best]], place[order][best], score[order][best]))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+
+
 def _search(k: int):
     """The ``k`` nearest vectors of one block for each query."""
 
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, ...]] = []
-        if queries.num_rows and rows.num_rows:
-            asked, points = matrix(queries.column("vector")), matrix(rows.column("vector"))
-            asks, ids = queries.column("id").to_numpy(), rows.column("id").to_numpy()
-            squares = (points * points).sum(1)
-            for query, point in zip(asks, asked):
-                near = squares - 2 * (points @ point)
-                near[ids == query] = np.inf
-                limit = np.partition(near, min(k, len(near)) - 1)[min(k, len(near)) - 1]
-                close = np.flatnonzero((near <= limit + 1e-9 * (squares + point @ point)) & (ids != query))
-                gap = points[close] - point  # the exact measure, for the few that may be among the nearest
-                score = np.sqrt((gap * gap).sum(1))
-                best = np.lexsort((ids[close], score))[:k]
-                found.append((np.full(len(best), query), ids[close][best], score[best]))
-        out = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "id", "score"), out)))
+        asks, ids = queries.column("id").to_numpy(), rows.column("id").to_numpy()
+        found = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        if len(asks) and len(ids):
+            found = closest(asks, matrix(queries.column("vector")), ids, matrix(rows.column("vector")), k)
+        return pa.table({"query_id": asks[found[0]], "id": ids[found[1]], "score": found[2]})
+
+    return run
+
+
+def _true_neighbours(asks: np.ndarray, asked: np.ndarray, k: int):
+    """The ``k`` nearest vectors of one partition for each of a few asked rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: pa.Table | None = None
+        for batch in batches:
+            rows = pa.table({"ask": pa.nulls(batch.num_rows, pa.int32()), "id": batch.column("id"),
+                             "score": pa.nulls(batch.num_rows, pa.float64()), "vector": batch.column("vector")})
+            which, place, score = closest(asks, asked, rows["id"].to_numpy(), matrix(rows["vector"]), k)
+            rows = rows.take(pa.array(place)).set_column(0, "ask", pa.array(which.astype(np.int32))).set_column(2, "score", pa.array(score))
+            best = (rows if best is None else pa.concat_tables([best, rows])).sort_by([("ask", "ascending"), ("score", "ascending")])
+            ask = best["ask"].to_numpy()
+            best = best.filter(pa.array(np.arange(len(ask)) - np.searchsorted(ask, ask) < k))
+        if best is not None:
+            yield from best.combine_chunks().to_batches()
 
     return run
 
 
+def fitted(base: DataFrame, rows: int, k: int) -> Centroids:
+    """Centroids for the ``id, vector`` rows of ``base``, fitted on a sample and calibrated against all rows."""
+    lists = max(1, min(rows // PER_LIST, int(LISTS * rows ** 0.5)))
+    share = -(-rows // max(SAMPLE, FIT * lists))
+    sample = base.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).toArrow()
+    sample = sample if sample.num_rows else base.limit(1).toArrow()
+    sample = sample.sort_by("id")  # reruns agree
+    vectors = matrix(sample.column("vector"))
+    found = Centroids.fit(vectors, lists)
+    some = np.random.default_rng(1).permutation(len(vectors))[:ASKED]
+    asks, asked = sample.column("id").to_numpy()[some], vectors[some]
+    near = base.select("id", "vector").mapInArrow(
+        _true_neighbours(asks, asked, k), T.StructType([T.StructField("ask", T.IntegerType()), base.schema["id"],
+                                                        T.StructField("score", T.DoubleType()), base.schema["vector"]]))
+    order = Window.partitionBy("ask").orderBy("score", "id")
+    near = near.withColumn("n", F.row_number().over(order)).where(f"n <= {k}").select("ask", "vector").toArrow()  # k for each asked row
+    found.calibrate(asked, near.column("ask").to_numpy(), matrix(near.column("vector")))
+    return found
+
+
 def nearest(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 10,
             every: int = 100) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` nearest rows found for each query, nearest first.
@@ -174,19 +261,16 @@ def nearest(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embeddin
     if widths is None:
         return rows.sparkSession.createDataFrame([], schema)
     base = base.where(F.size("vector") == widths["width"])
-    share = -(-widths["count"] // SAMPLE)
-    sample = base.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("vector").toArrow()
-    sample = sample if sample.num_rows else base.select("vector").limit(1).toArrow()
-    fitted = Centroids.fit(matrix(sample.column("vector")))
-    model = rows.sparkSession.sparkContext.broadcast(fitted)  # the size of the sample at most
+    centroids = fitted(base, widths["count"], k)
+    model = rows.sparkSession.sparkContext.broadcast(centroids)  # grows with the square root of the rows
 
     placed = T.StructType([*base.schema.fields, T.StructField("list", T.IntegerType()), T.StructField("first", T.BooleanType())])
-    posts = stored(base.mapInArrow(_place(model, False), placed), "posting-lists")
-    sizes = np.zeros(len(fitted.centres), np.int64)
+    posts = stored(base.mapInArrow(_place(model), placed), "posting-lists")
+    sizes = np.zeros(len(centroids.centres), np.int64)
     for r in posts.groupBy("list").agg(F.sum(F.col("first").cast("long")).alias("n")).collect():  # one row for each centroid
         sizes[r["list"]] = r["n"]
     asks = base.where(F.pmod("id", F.lit(every)) == 0)
-    asks = stored(asks.mapInArrow(_place(model, True, sizes, 2 * k + 1), placed), "list-visits")
+    asks = stored(asks.mapInArrow(_place(model, sizes, 2 * k + 1), placed), "list-visits")
 
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
