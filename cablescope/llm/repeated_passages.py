@@ -211,7 +211,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     shared = stored(found.join(twice, "kmer", "left_semi"), "shared-anchors")
     kinds = shared.groupBy("kmer", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "place")).alias("at"))
     kinds = stored(kinds.select("kmer", "around", "copies", "at.*"), "surroundings")
-    several = kinds.groupBy("kmer").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    # Stored, so that Spark can split the join of a k-mer with many surroundings.
+    several = stored(kinds.groupBy("kmer").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several-surroundings")
 
     def suffixes(kmers: DataFrame) -> DataFrame:
         wanted = (kinds.join(kmers.select("kmer"), "kmer").groupBy("key")

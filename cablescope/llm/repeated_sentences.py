@@ -132,6 +132,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = stored(rows.select("key", "text").mapInArrow(_runs, "key long, place int, stop int, mark long"), "sentence-runs")
     first = (found.groupBy("mark").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
              .where("n > 1").select("mark", "first"))
+    first = stored(first, "first-runs")  # so that Spark can split the join of a very common run
     again = (found.join(first, "mark").where(F.struct("key", "place") != F.col("first"))
              .groupBy("key").agg(F.collect_set(F.struct("place", "stop")).alias("spans")))
     out = rows.join(again, "key", "left").select("id", "text", "spans").mapInArrow(

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from cablescope.session import stored
 
-#: On a site of fewer pages, boilerplate can't be told from the text of near copies.
-FEWEST = 3
-
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -20,13 +17,12 @@ def _mark(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\x0b")))
 
 
-def common_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
+def common_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, unseen: float) -> DataFrame:
     """``(site, common)``: hashes of the lines on more than ``ratio`` of a site's pages.
 
-    They stand on at least ``min_pages`` pages, or on all pages of a site that
-    has fewer, but at least ``FEWEST``. Pages of a site with equal texts count
-    as one page. ``common`` holds at
-    most (lines of an average page / ratio) hashes, whatever the site's size.
+    Every site counts as having ``unseen`` more pages, without the line. Pages
+    of a site with equal texts count as one page. ``common`` holds at most
+    (lines of an average page / ratio) hashes, whatever the site's size.
     """
     text = docs[text_col]
     marks = F.filter(F.transform(_lines(text), lambda x: F.when(F.btrim(x, F.lit(" \t\r\f\x0b")) != "", _mark(x))),
@@ -37,24 +33,27 @@ def common_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, mi
     counts = (pages.select("site", F.explode(F.concat("marks", F.array(F.lit(None).cast("long")))).alias("mark"))
               .groupBy("site", "mark").agg(F.count("*").alias("n")))
     total = counts.where("mark IS NULL").select(F.col("site").alias("s"), F.col("n").alias("total"))
-    least = F.least(F.lit(min_pages), F.greatest(F.lit(FEWEST), "total"))
-    return (counts.where(F.col("mark").isNotNull() & (F.col("n") >= min(min_pages, FEWEST)))
-            .join(total, F.col("site").eqNullSafe(F.col("s"))).where((F.col("n") > ratio * F.col("total")) & (F.col("n") >= least))
+    return (counts.where(F.col("mark").isNotNull() & (F.col("n") > ratio * unseen))
+            .join(total, F.col("site").eqNullSafe(F.col("s"))).where(F.col("n") > ratio * (F.col("total") + unseen))
             .groupBy("site").agg(F.collect_list("mark").alias("common")))
 
 
 def drop_common_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                      min_pages: int = 5, dropped_col: str | None = None) -> DataFrame:
+                      unseen: float = 25, dropped_col: str | None = None) -> DataFrame:
     """``docs`` with the boilerplate lines of each site cut from its texts.
 
-    A line goes if it stands on more than ``ratio`` and at least ``min_pages``
-    of the site's distinct pages, or on all of them if a site has fewer (down
-    to ``FEWEST``); white space around it does not matter, and blank lines stay. Rows keep their other columns and are never dropped, even
-    if nothing is left of the text. A NULL site is a site of its own; a NULL
+    A line goes if (pages with it) / (pages + ``unseen``) is more than
+    ``ratio``, over the site's distinct pages. The pages added to every site
+    stand for those not seen: the fewer pages there are, the larger the share
+    of them that must hold the line. By default that is all of 3 pages, 4 of
+    14 and 103 of 1,000; two pages never say enough, since near copies would
+    lose their text. White space around a line does not matter, and blank lines
+    stay. Rows keep their other columns and are never dropped, even if nothing
+    is left of the text. A NULL site is a site of its own; a NULL
     text stays NULL. ``dropped_col`` names a column for the number of lines cut.
     """
     # Stored, its size is known before the join: while it is small, the texts need no shuffle.
-    found = stored(common_lines(docs, site_col, text_col, ratio, min_pages), "common-lines").select(
+    found = stored(common_lines(docs, site_col, text_col, ratio, unseen), "common-lines").select(
         F.col("site").alias("__site"), F.col("common").alias("__common"))
     joined = docs.join(found, docs[site_col].eqNullSafe(F.col("__site")), "left")
     lines = _lines(docs[text_col])

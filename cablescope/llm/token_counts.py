@@ -64,6 +64,18 @@ class PieceCounter:
         return [sum(known[p] if p in known else lengths[p] for p in pieces) for pieces in split]
 
 
+#: Texts in which white space would change the count if it carried tokens of its own.
+_SPACED = ("one two", "one  two", " one", "one ", "one\ntwo", "one\n\n two", "\tone", "the end. The next", "1 000 x = y")
+
+
+def check_boundaries(definition: str) -> None:
+    """Raise if the tokens of a text are not those of its pieces between white space."""
+    counter = PieceCounter(definition)
+    for text in _SPACED:
+        if counter.encode([text.encode()]) != counter.count([text.encode()]):
+            raise ValueError(f"white space carries tokens in this vocabulary (as in {text!r}), so texts can't be counted in pieces")
+
+
 def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``BATCH_BYTES`` each."""
     start = size = 0
@@ -84,9 +96,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     truncation or padding; special strings inside a text count as the
     vocabulary's own special tokens. A NULL or empty text has 0 tokens.
     Repeated rows and NULL ids are kept as they are; other columns are ignored.
+    A vocabulary in which white space carries tokens raises ``ValueError``.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())  # the size of a vocabulary
+        text = f.read()
+    check_boundaries(text)
+    definition = docs.sparkSession.sparkContext.broadcast(text)  # the size of a vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(definition.value)

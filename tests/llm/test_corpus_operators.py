@@ -26,7 +26,7 @@ def test_site_lines_match_plain_shares(spark):
     rows += [(k, "a", "the copied page\nmenu", 7) for k in range(300, 380)]  # copies count as one page
     rows += [(400, "a", None, 7), (401, "new", "menu\nfooter", 7), (402, None, "", 7), (403, "a", "x\r\nmenu\r\n\n" * 900, 7)]
     df = spark.createDataFrame(rows, "doc_id int, source string, text string, common int")
-    got = {r.doc_id: r for r in site_lines.drop_common_lines(df, ratio=0.1, min_pages=5, dropped_col="cut").collect()}
+    got = {r.doc_id: r for r in site_lines.drop_common_lines(df, ratio=0.1, unseen=25, dropped_col="cut").collect()}
     pages, seen = defaultdict(set), defaultdict(Counter)
     for _, site, text, _ in rows:
         if text is not None and text not in pages[site]:
@@ -34,7 +34,7 @@ def test_site_lines_match_plain_shares(spark):
             seen[site].update({x.strip() for x in text.split("\n")} - {""})
     assert len(got) == len(rows)
     for k, site, text, _ in rows:
-        bad = {x for x, n in seen[site].items() if n >= 5 and n > 0.1 * len(pages[site])}
+        bad = {x for x, n in seen[site].items() if n > 0.1 * (len(pages[site]) + 25)}
         kept = None if text is None else [x for x in text.split("\n") if x.strip() not in bad]
         assert got[k].text == (None if text is None else "\n".join(kept)) and got[k].common == 7
         assert got[k].cut == (0 if text is None else text.count("\n") + 1 - len(kept))
@@ -42,12 +42,31 @@ def test_site_lines_match_plain_shares(spark):
     assert site_lines.drop_common_lines(df.limit(0)).count() == 0
 
 
-def test_lines_on_all_pages_of_small_sites(spark):
+def test_lines_on_most_pages_of_small_sites(spark):
     rows = [(f"site{n}", f"text {k} of {n}\n{'most' if k else 'one'}\nfooter") for n in range(1, 7) for k in range(n)]
     df = spark.createDataFrame(rows, "source string, text string")
     got = {(r.source, r.text) for r in site_lines.drop_common_lines(df).collect()}
     want = {(s, t.replace("\nfooter", "") if s >= "site3" else t) for s, t in rows}
-    assert got == {(s, t.replace("\nmost", "") if s == "site6" else t) for s, t in want}
+    assert got == {(s, t.replace("\nmost", "") if s >= "site4" else t) for s, t in want}
+
+
+def test_join_of_a_very_common_run_is_split(spark):
+    passage = " ".join(f"shared{k}" for k in range(30))
+    rows = [(k, f"{passage}. own{k}.") for k in range(8000)] + [(k, " ".join(f"w{k}x{j}" for j in range(60))) for k in range(8000, 8200)]
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        found = repeated_sentences.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+        got = {r.doc_id: r.text for r in found.collect()}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert sum("shared7" in t for t in got.values()) == 1 and len(got) == len(rows)
 
 
 def plain_runs(text):

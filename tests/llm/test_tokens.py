@@ -33,6 +33,12 @@ def test_token_counts_match_whole_texts(spark, monkeypatch):
     assert token_counts.token_counts(frame(spark).limit(0), path).count() == 0
 
 
+def test_vocabularies_with_tokens_for_white_space_are_refused(spark):
+    df = spark.createDataFrame([(1, "one  two")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="white space"):
+        token_counts.token_counts(df, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_sentencepiece_ids_match_and_decode(spark):
     import sentencepiece
 
