@@ -14,10 +14,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Each round points every larger neighbour of a node at the node's smallest
     neighbour, then does the same among smaller neighbours. The number of
     rounds grows with the logarithm of the longest chain. Both steps are a
-    grouped minimum and a join with one row per node. The join shares its stage
-    with the grouping, so Spark does not split it: the task of a node with a
-    large share of the edges reads them all. Rounds
-    are cut by tables in the shared work folder. Edges with a NULL end are
+    grouped minimum and a join with one row per node. The minima are stored
+    before the join, so that Spark can split the join of a node with a large
+    share of the edges, or send small minima to all tasks. Rounds are cut by
+    tables in the shared work folder. Edges with a NULL end are
     ignored; a node linked only to itself is its own component.
     """
     ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("k"), F.least("u", "m").alias("m"))
-        large = (links.join(least, F.col("v") == F.col("k"))
+        large = (links.join(stored(least, "components"), F.col("v") == F.col("k"))
                  .select("u", F.col("m").alias("v")).distinct())
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = stored(large, "components")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "components")
         small = (large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         links = stored(small, "components")
