@@ -15,10 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cablescope.operators import health as H
 from cablescope.operators import inventory as I
+from cablescope.operators import modems as M
 from cablescope.operators import quality as Q
+from cablescope.operators import series as S
 from cablescope.operators import topology as TP
 from cablescope.operators import utilization as U
 from cablescope.plans import capacity as C
@@ -105,6 +108,23 @@ def consecutive_hot_weeks(spark, tables_dir) -> DataFrame:
     return U.consecutive_hot_weeks(_t(spark, tables_dir).up_sg_util_facts)
 
 
+def hourly_load_series(spark, tables_dir, max_gap=3) -> DataFrame:
+    """Every hour of each upstream service group's load, with gaps filled and marked."""
+    return S.hourly_load_series(_t(spark, tables_dir).up_sg_util_facts, max_gap)
+
+
+def maintenance_windows(spark, tables_dir, length=4) -> DataFrame:
+    """The quietest successive hours of the week for work on each fiber node, and the modems it would cut off."""
+    t = _t(spark, tables_dir)
+    return S.maintenance_windows(t.up_sg_util_facts, t.up_channel_config, t.channel_to_cmts_fiber_node, t.cm_scq_up_day_facts, length)
+
+
+def modem_master_records(spark, tables_dir) -> DataFrame:
+    """One current record per modem, drawn from all modem tables."""
+    t = _t(spark, tables_dir)
+    return M.modem_master_records(t.cm_scq_up_day_facts, t.cm_data_day_facts, t.cm_status_day_facts, t.cm_attributes)
+
+
 def hour_of_week_profile(spark, tables_dir) -> DataFrame:
     """Typical load per weekday and hour per upstream service group."""
     return U.hour_of_week_profile(_t(spark, tables_dir).up_sg_util_facts)
@@ -533,6 +553,31 @@ def sample_validation(spark, tables_dir, out_dir: str | None = None) -> DataFram
     return _split_samples(spark, tables_dir, out_dir or run_folder(spark, "sample_validation"))
 
 
+def report_delivery(spark, tables_dir, service, day=DAY, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Send the documents of the daily health and the weekly capacity report to a search service.
+
+    Returns what became of each document. Those refused are written with the
+    service's reason to ``refused`` under ``out_dir``. ``service`` is described
+    in ``sinks.delivery``.
+    """
+    from cablescope.sinks.delivery import deliver
+    from cablescope.sinks.documents import to_documents
+
+    t, start = _t(spark, tables_dir), C.report_period(as_of)[0]
+    keys = T.StructType([T.StructField(c, T.IntegerType() if c == "sg_id" else T.StringType())
+                         for c in ("fiber_node", "cmts_id", "cable_mac", "sg_id", "hub_id", "hub_id_ds")])
+    health = PH.health_documents(PH.node_health_range(t, day)).drop("day")
+    nothing = F.lit(None)
+    health = health.withColumn("key", F.struct("FIBER_NODE", "CMTS_ID", nothing, nothing, nothing, nothing).cast(keys))
+    report = capacity_report(spark, t, as_of).withColumn("key", F.struct(*keys.names).cast(keys))
+    parts = [to_documents(docs, keep=["key"]).withColumn("feed", F.lit(feed))
+             for feed, docs in (("health", health), ("capacity", C.capacity_documents(report, start, keep=["key"])))]
+    sent = deliver(parts[0].unionByName(parts[1]), service).select("feed", "key.*", "reason")
+    folder = f"{out_dir or run_folder(spark, 'report_delivery')}/refused"
+    sent.where("reason IS NOT NULL").write.mode("overwrite").parquet(folder)
+    return sent.select("feed", *keys.names, F.when(F.col("reason").isNull(), "stored").otherwise("refused").alias("status"))
+
+
 def report_readiness(spark, tables_dir, day=DAY) -> DataFrame:
     """CMTSs with no data or too little for the day, in each fact table."""
     from cablescope.schemas import TABLES

@@ -194,10 +194,12 @@ CAPACITY_DOCUMENT_TYPE = "up-sg-util-facts"
 
 
 def capacity_documents(
-    report: DataFrame, start: str | dt.date, defaults: dict | None = None,
+    report: DataFrame, start: str | dt.date, defaults: dict | None = None, keep: Sequence[str] = (),
 ) -> DataFrame:
     """Search documents of the weekly report: mapped groups only, numbers truncated.
 
+    ``keep`` names columns of the report to add as they are.
+
     The document stamp is the period start plus one day at midnight, with a
     literal ``Z``. ``doc_id`` hashes both hubs, the service group and the
     period, so reruns of a week overwrite instead of adding documents.
@@ -238,6 +240,7 @@ def capacity_documents(
         n("ms_utilization").alias("ms_utilization"),
         n("ds_avg_profile").alias("ds_mix_profile"),
         n("us_avg_profile").alias("us_mix_profile"),
+        *keep,
     )
     return fill_defaults(docs, defaults) if defaults else docs
 
