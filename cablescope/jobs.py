@@ -119,6 +119,14 @@ def maintenance_windows(spark, tables_dir, length=4) -> DataFrame:
     return S.maintenance_windows(t.up_sg_util_facts, t.up_channel_config, t.channel_to_cmts_fiber_node, t.cm_scq_up_day_facts, length)
 
 
+def node_split_effect(spark, tables_dir, days=7) -> DataFrame:
+    """Whether each change of a service group's fiber nodes lowered its load, against the groups left as they were."""
+    from cablescope.operators.splits import node_split_effect as effect
+
+    t = _t(spark, tables_dir)
+    return effect(t.up_sg_util_facts, t.up_channel_config, t.channel_to_phy_fiber_node, days)
+
+
 def modem_master_records(spark, tables_dir) -> DataFrame:
     """One current record per modem, drawn from all modem tables."""
     t = _t(spark, tables_dir)

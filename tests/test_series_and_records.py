@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from cablescope.operators import modems, series
+from cablescope.operators import modems, series, splits
 from cablescope.schemas import TABLES
 from cablescope.sinks.delivery import Busy, deliver
 
@@ -45,6 +45,21 @@ def test_quietest_window_runs_over_the_end_of_the_week(spark):
     assert [tuple(r) for r in got.collect()] == [("N", "C", 7, 22, 1.0, 2)]
 
 
+def test_split_against_groups_left_alone(spark):
+    first, second, third = (MONDAY + dt.timedelta(days=k) for k in (0, 10, 20))
+    config = [("C", "m", k, f"c{k}") for k in (1, 2, 3)] + [("C", "m", 1, "c1b")]
+    phy = [("C", f"c{k}", f"N{k}", "UP", t) for k in (1, 2, 3) for t in (first, second, third)]
+    phy += [("C", "c1b", "É", "UP", second), ("C", "c2", "other", "DOWN", second), ("C", "c3", None, "UP", second), ("C", "c1", "X", "UP", None)]
+    loads = {1: (80.0, 30.0), 2: (50.0, 60.0), 3: (50.0, 40.0 + 30.0)}
+    rows = [load(24 * (10 + side * k), u, sg=sg) for sg, pair in loads.items() for side, u in zip((-1, 1), pair) for k in (1, 7)]
+    rows += [load(240, 99.0), load(24 * 2, 99.0), load(24 * 18, 99.0)]  # the day itself, and eight days off
+    got = splits.node_split_effect(frame(spark, "up_sg_util_facts", rows), frame(spark, "up_channel_config", config),
+                                   frame(spark, "channel_to_phy_fiber_node", phy)).orderBy("snapshot").collect()
+    assert [(r.sg_id, r.snapshot, r.nodes_before, r.nodes_after) for r in got] == [
+        (1, second, ["N1"], ["N1", "É"]), (1, third, ["N1", "É"], ["N1"])]
+    assert tuple(got[0])[6:] == (80.0, 30.0, 15.0, -65.0)
+
+
 def test_modem_records_take_the_latest_known_figures(spark):
     d = [MONDAY.date() + dt.timedelta(days=k) for k in range(4)]
     readings = [(d[2], "p", c, "m", mac, "a", 0.0, 0.0, 30.0, 40.0, "") for c, mac in (("C2", "AA"), ("C1", "aa"), (None, "aa"), ("C1", None))]
