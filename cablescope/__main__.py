@@ -20,8 +20,9 @@ from cablescope.sources.tables import Tables
 
 
 def reports() -> dict[str, object]:
+    """The jobs that need no more than the tables' folder and values."""
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if fn.__module__ == jobs.__name__ and not name.startswith("_")}
+            if fn.__module__ == jobs.__name__ and not name.startswith("_") and "service" not in inspect.signature(fn).parameters}
 
 
 def _convert(fn, name: str, text: str):
