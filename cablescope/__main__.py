@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from cablescope import jobs
-from cablescope.sources.tables import Tables
+from cablescope.sources.tables import JdbcTables, Tables
 
 
 def reports() -> dict[str, object]:
@@ -47,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    run.add_argument("--landed", action="store_true", help="tables_dir was written by load_source_tables")
+    layout = run.add_mutually_exclusive_group()
+    layout.add_argument("--landed", action="store_true", help="tables_dir was written by load_source_tables")
+    layout.add_argument("--jdbc", metavar="FILE", help="tables_dir is a JDBC address; FILE holds the connection's properties as JSON")
+    run.add_argument("--span", metavar="FIRST,LAST", help="dates between which JDBC tables are read in parallel")
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
 
@@ -67,7 +71,13 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"cablescope {args.report}").getOrCreate()
-    result = fn(spark, Tables(spark, args.tables_dir, layout="landed") if args.landed else args.tables_dir, **params)
+    tables = args.tables_dir
+    if args.landed:
+        tables = Tables(spark, tables, layout="landed")
+    elif args.jdbc:
+        with open(args.jdbc) as file:
+            tables = JdbcTables(spark, tables, json.load(file), tuple(args.span.split(",")) if args.span else None)
+    result = fn(spark, tables, **params)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

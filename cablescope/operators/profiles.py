@@ -38,10 +38,15 @@ def hour_of_week_shapes(samples: DataFrame) -> DataFrame:
 
 
 def sg_load_clusters(samples: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
-    """Cluster label, distance to the cluster centre and busiest hour of week per group."""
+    """Cluster label, distance to the cluster centre and busiest hour of week per group.
+
+    ``max_iter`` is where the search starts; it is doubled until the centres settle.
+    """
     shapes = hour_of_week_shapes(samples).withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(shapes)
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
+    model = means.fit(shapes)
+    while model.summary.numIter >= means.getMaxIter():  # stopped before the centres settled
+        model = means.setMaxIter(2 * means.getMaxIter()).fit(shapes)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     labelled = model.transform(shapes)
     centre = F.element_at(centres, F.col("cluster") + 1)

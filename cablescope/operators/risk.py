@@ -5,16 +5,20 @@ transmit power, channel count), status (resets, offline) and classification
 are summarized; rolling seven-day features come from a window over each
 modem's own days (a few dozen rows per modem). The label of a day is whether
 the modem was Critical or Offline on the next calendar day. A logistic
-regression (Spark ML, distributed) is fitted on all labelled days before the
-scoring day and scores the modems seen on the scoring day.
+regression (Spark ML, distributed) is fitted on the labelled days of the history
+before the scoring day (28 days by default) and scores the modems seen on that day.
+
+A modem without any reading of a signal value gets that value's mean over the
+labelled days, and a feature of its own says that it was missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +29,10 @@ from cablescope.session import checkpoint_root
 FEATURES = (
     "bad_today", "critical_days_7d", "offline_days_7d", "warning_days_7d", "resets_7d",
     "max_cer_7d", "max_ccer_7d", "min_snr_7d", "max_tx_7d", "snr_drop", "channels",
+    "no_cer", "no_ccer", "no_snr", "no_tx",
 )
+#: Signal features and the features that say that they were missing.
+MISSING = {"max_cer_7d": "no_cer", "max_ccer_7d": "no_ccer", "min_snr_7d": "no_snr", "max_tx_7d": "no_tx"}
 
 
 def modem_days(readings: DataFrame, status: DataFrame, first, last) -> DataFrame:
@@ -65,23 +72,27 @@ def risk_features(days: DataFrame) -> DataFrame:
          .withColumn("next_day_no", F.lead("day_no").over(nxt))
          .withColumn("next_bad", F.lead(bad).over(nxt)))
     label = F.when(F.col("next_day_no") == F.col("day_no") + 1, F.col("next_bad").cast("double"))
-    filled = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES]
+    f = f.withColumns({flag: F.col(c).isNull().cast("double") for c, flag in MISSING.items()})
+    filled = [F.col(c) if c in MISSING else F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES]
     return f.select("cm_mac", "ptime", *filled, label.alias("label"))
 
 
 def fit_risk_model(train: DataFrame):
-    """Scaled logistic regression on rows with a label."""
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(
-        train.where(F.col("label").isNotNull()))
-    scaler = StandardScaler(inputCol="raw", outputCol="features").fit(assembled)
+    """What turns features into a scaled vector, and a logistic regression on it, from the rows with a label."""
+    labelled = train.where(F.col("label").isNotNull())
+    means = labelled.agg(*[F.avg(c).alias(c) for c in MISSING]).first()
+    filled = ", ".join(f"coalesce({c}, {means[c] or 0.0}D) AS usual_{c}" for c in MISSING)
+    scaler = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"usual_{c}" if c in MISSING else c for c in FEATURES], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features")]).fit(labelled)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.01).fit(scaler.transform(assembled))
+                               regParam=0.01).fit(scaler.transform(labelled))
     return scaler, model
 
 
 def score(features: DataFrame, scaler, model) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(features)
-    scored = model.transform(scaler.transform(assembled))
+    scored = model.transform(scaler.transform(features))
     return scored.withColumn("risk", vector_to_array("probability")[1])
 
 

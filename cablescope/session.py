@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +51,17 @@ def replaced(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], object]], at_once: int = 4) -> list:
+    """Run tasks that start Spark jobs of their own, some at once; gives their results in order.
+
+    The stages of small jobs leave executors idle, which others then use. All
+    tasks end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]
+
+
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session for local runs and tests (UTC, adaptive execution, no UI)."""
     builder = (

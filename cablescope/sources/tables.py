@@ -57,6 +57,7 @@ def read_jdbc(
     upper_bound: int | str | None = None,
     num_partitions: int | None = None,
     dbtable: str | None = None,
+    nan_as_null: bool = True,
 ) -> DataFrame:
     """Read a telemetry table from a relational store with its declared schema.
 
@@ -72,7 +73,7 @@ def read_jdbc(
                   .option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
-    return conform(reader.load(), TABLES[name])
+    return conform(reader.load(), TABLES[name], nan_as_null)
 
 
 def read_landed(spark: SparkSession, landed_dir: str, name: str, nan_as_null: bool = True,
@@ -128,6 +129,29 @@ class Tables:
         raise AttributeError(name)
 
 
+class JdbcTables(Tables):
+    """The telemetry tables of a relational store, for every report that takes a ``Tables``.
+
+    Filters and column selections of a report are sent to the store. A table with
+    a time column is read in ``partitions`` ranges of it between the dates of
+    ``span``; rows outside the dates come with the first and last range. The other
+    tables, and all if there is no ``span``, are read by one task each.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
+                 span: tuple[str, str] | None = None, partitions: int = 8) -> None:
+        super().__init__(spark, url, layout="jdbc")
+        self.properties = properties
+        self.span = span
+        self.partitions = partitions
+
+    def __call__(self, name: str, nan_as_null: bool = True) -> DataFrame:
+        column = TABLES[name].time_column if self.span else None
+        first, last = self.span if column else (None, None)
+        return read_jdbc(self.spark, self.tables_dir, name, self.properties, column, first, last, self.partitions,
+                         nan_as_null=nan_as_null)
+
+
 def opened(spark: SparkSession, tables: str | Tables) -> Tables:
     """The tables of a folder, or ``tables`` itself if already opened."""
     return tables if isinstance(tables, Tables) else Tables(spark, tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cablescope import jobs
 from cablescope.operators import health as H
-from cablescope.operators.profiles import hour_of_week_shapes
+from cablescope.operators.profiles import hour_of_week_shapes, sg_load_clusters
 from cablescope.operators.risk import fit_risk_model, modem_days, risk_features, score
 from cablescope.sources.tables import Tables
 from tests.compare import duck
@@ -224,3 +225,22 @@ def test_sample_gaps_match_a_single_sort(spark, minutes, gap):
             if (b - a) > dt.timedelta(minutes=gap):
                 expected.append((hub, a, b, int((b - a).total_seconds() // 60)))
     assert got == sorted(expected)
+
+
+def test_missing_signal_counts_as_the_usual_signal(spark):
+    made = lambda name, snr, critical: [
+        (name, dt.date(2026, 1, d), 0.0, 0.0, snr, 40.0, 4, critical and d % 2 == 1, False, False, 0) for d in range(1, 9)]
+    rows = [r for m in range(40) for r in made(f"m{m}", 10.0 if m % 4 == 1 else 38.0, m % 4 == 1)]
+    schema = ("cm_mac string, ptime date, cer double, ccer double, snr double, tx double, channels long, "
+              "critical boolean, offline boolean, warning boolean, resets long")
+    fitted = fit_risk_model(risk_features(spark.createDataFrame(rows, schema)))
+    asked = [r for name, snr in (("none", None), ("mean", 31.0), ("low", 10.0)) for r in made(name, snr, False)]
+    risk = {r.cm_mac: r.risk for r in score(risk_features(spark.createDataFrame(asked, schema)), *fitted).collect()}
+    assert risk["none"] == pytest.approx(risk["mean"]) and risk["low"] > 1.5 * risk["none"]
+
+
+def test_clusters_settle_from_any_start(spark, sf001):
+    columns = ["hub_id", "cmts_id", "cable_mac", "sg_id", "cluster"]
+    samples = Tables(spark, sf001).up_sg_util_facts
+    few, many = (sorted(map(str, sg_load_clusters(samples, max_iter=n).select(*columns).collect())) for n in (1, 64))
+    assert few == many

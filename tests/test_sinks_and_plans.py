@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cablescope import jobs
 from cablescope.plans import health as PH
+from cablescope.schemas import TABLES
 from cablescope.sinks.documents import write_documents
+from cablescope.sources import tables
 from cablescope.sources.tables import Tables
 
 
@@ -114,3 +116,18 @@ def test_modem_summary_needs_no_window_over_raw_readings(spark, sf001):
     plan = _plan(H.modem_day_summary(H.channel_health_status(facts)))
     assert not re.findall(r"^\(\d+\) Window", plan, flags=re.M)
     assert re.findall(r"partial_count", plan)
+
+
+def test_reports_take_the_tables_of_a_relational_store(spark, sf0001, monkeypatch):
+    asked = {}
+
+    def read(spark, url, name, properties, column, first, last, partitions, nan_as_null):
+        asked[name] = (url, properties, column, first, last, partitions)
+        return tables.read_table(spark, sf0001, name, nan_as_null)
+
+    monkeypatch.setattr(tables, "read_jdbc", read)
+    store = tables.JdbcTables(spark, "jdbc:made-up", {"user": "reader"}, ("2026-01-01", "2026-02-01"), 4)
+    assert sorted(map(str, jobs.capacity_report(spark, store).collect())) == sorted(map(str, jobs.capacity_report(spark, sf0001).collect()))
+    assert asked["up_sg_util_facts"] == ("jdbc:made-up", {"user": "reader"}, "start_time", "2026-01-01", "2026-02-01", 4)
+    for name, (_, _, column, first, last, _) in asked.items():
+        assert column == TABLES[name].time_column and (first is None) == (last is None) == (column is None)
