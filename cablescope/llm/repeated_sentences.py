@@ -1,11 +1,12 @@
-"""Repeated passages, found as runs of sentences and as runs of words.
+"""Repeated passages, found as runs of consecutive sentences.
 
-From every sentence on, ``RUN`` sentences are hashed, more if they hold fewer
-than ``WORDS`` words, or the first ``PASSAGE`` words if those end sooner. For passages that begin inside a sentence, runs of
-``PASSAGE`` words are hashed as well. They start at the word with the smallest
-hash of every ``WINDOW`` consecutive words, so equal words give equal starts
-wherever they stand, and every repeat of ``WINDOW + PASSAGE - 1`` words is
-found. The first text that holds a run keeps it; it is cut anywhere else.
+Sentences are compared in pieces: one of ``WINDOW`` words or more is cut before
+the word with the smallest hash of every ``WINDOW`` consecutive words in it. So
+equal words fall into equal pieces wherever they stand, also where a repeat
+begins inside a sentence. From every piece on, a run of ``RUN`` pieces is
+hashed, of more if they hold fewer than ``WORDS`` words, of fewer if those hold
+``PASSAGE`` words already. The first text that holds a run keeps it; its pieces
+are cut anywhere else.
 
 In scripts written without spaces, such as Chinese and Thai, every character
 is taken as a word of half the length. Long strings without spaces count as a
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from cablescope.llm.text import as_bytes, small
 from cablescope.session import stored
 
-RUN, PASSAGE, WINDOW = 3, 25, 26
+RUN, PASSAGE, WINDOW = 3, 25, 12
 #: Runs of fewer words say too little to be called a repeat.
 WORDS = 15
 _WORD = re.compile(rb"\S+\s*")
@@ -55,44 +56,51 @@ def lengths(words: list[bytes]) -> np.ndarray:
     return np.append(0, np.cumsum(sizes))
 
 
-def chosen(words: list[bytes]) -> np.ndarray:
-    """Places of the smallest hash in every ``WINDOW`` consecutive words, the last one of equals."""
+def pieces(words: list[bytes], begins: np.ndarray) -> np.ndarray:
+    """Places of the words that begin a piece: a sentence, or what follows a cut in a long one."""
     n, width = len(words), 1
     if n < WINDOW:
-        return np.zeros(0, np.int64)
+        return begins
+    # The last word of equals is the smallest.
     least = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint64, n) << np.uint64(32) | np.arange(n, dtype=np.uint64)[::-1]
     while width < WINDOW:
         step = min(width, WINDOW - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return np.unique(n - 1 - (least & np.uint64(2 ** 32 - 1)).astype(np.int64))
-
-
-def runs(words: list[bytes], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the first word of each run and of the word after its last."""
-    n, before, inner = len(words), lengths(words), chosen(words)
-    bounds = np.append(begins, n)
-    enough = np.searchsorted(before[bounds], before[begins] + 2 * WORDS)
-    sentences = np.append(bounds, [n + 1] * RUN)[np.maximum(np.arange(len(begins)) + RUN, enough)]
-    starts = np.append(begins, inner)
-    ends = np.searchsorted(before, before[starts] + 2 * PASSAGE)
-    ends[:len(begins)] = np.minimum(ends[:len(begins)], sentences)
-    good = ends <= n
-    return starts[good], ends[good]
+    starts = np.zeros(n, np.int64)
+    starts[begins] = 1
+    sentence = np.cumsum(starts)
+    least = least[sentence[:n - WINDOW + 1] == sentence[WINDOW - 1:]]
+    return np.union1d(begins, n - 1 - (least & np.uint64(2 ** 32 - 1)).astype(np.int64))
+
+
+def runs(words: list[bytes], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Places of the first word of each run and of the word after its last, and the run's hash."""
+    bounds = np.append(pieces(words, begins), len(words))
+    before = lengths(words)[bounds]
+    first = np.arange(len(bounds) - 1)
+    enough, plenty = (np.searchsorted(before, before[:-1] + 2 * least) for least in (WORDS, PASSAGE))
+    last = np.minimum(np.maximum(first + RUN, enough), plenty)
+    first, last = first[last < len(bounds)], last[last < len(bounds)]
+    at = bounds.tolist()
+    hashes = b"".join([xxhash.xxh3_64_digest(b" ".join(words[a:b])) for a, b in zip(at, at[1:])])
+    marks = [xxhash.xxh3_64_intdigest(hashes[8 * a:8 * b]) for a, b in zip(first.tolist(), last.tolist())]
+    return bounds[first], bounds[last], marks
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
-        rows, places, stops, marks = [], [], [], []
-        for k, text in enumerate(as_bytes(batch.column(1))):
+        counts, places, stops, marks = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        for text in as_bytes(batch.column(1)):
             words, _, begins = split(text)
-            starts, ends = (x.tolist() for x in runs(words, begins))
-            rows += [k] * len(starts)
-            places += starts
-            stops += ends
-            marks += [xxhash.xxh3_64_intdigest(b" ".join(words[a:b])) for a, b in zip(starts, ends)]
+            starts, ends, found = runs(words, begins)
+            counts.append(len(found))
+            places.append(starts)
+            stops.append(ends)
+            marks += found
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(stops, pa.int32()),
+            [batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+             *(pa.array(np.concatenate(x).astype(np.int32)) for x in (places, stops)),
              pa.array(marks, pa.uint64()).view(pa.int64())], names=["key", "place", "stop", "mark"])
 
 

@@ -76,15 +76,16 @@ def plain_runs(text):
         words.append(m[1])
         sentence.append(number)
         number += bool(re.search("[.!?]", m[1]) or "\n" in m[2])
-    n, found = len(words), set()
-    for a in range(n):
-        if a == 0 or sentence[a] != sentence[a - 1]:
-            ends = [b for b in range(a + 1, n + 1) if b == n or sentence[b] != sentence[b - 1]]
-            found.add((a, min([*[b for b in ends[2:] if b - a >= 15][:1], a + 25])))
-    for a in range(n - 25):
-        low = min(range(a, a + 26), key=lambda k: (xxhash.xxh32_intdigest(words[k]), -k))
-        found.add((low, low + 25))
-    return words, sentence, sorted((a, b) for a, b in found if b <= n)
+    n = len(words)
+    cuts = {a for a in range(n) if a == 0 or sentence[a] != sentence[a - 1]}
+    for a in range(n - 11):
+        if sentence[a] == sentence[a + 11]:
+            cuts.add(min(range(a, a + 12), key=lambda k: (xxhash.xxh32_intdigest(words[k]), -k)))
+    cuts, found = [*sorted(cuts), n], []
+    for k, a in enumerate(cuts[:-1]):
+        ends = [b for j, b in enumerate(cuts) if j > k and (b - a >= 25 or j - k >= 3 and b - a >= 15)]
+        found += [(a, b) for b in ends[:1]]
+    return words, sentence, found
 
 
 def test_repeated_sentences_match_plain_search(spark):
