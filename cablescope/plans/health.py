@@ -18,7 +18,7 @@ from cablescope.functions.joins import join_null_safe
 from cablescope.operators import health as H
 from cablescope.operators.filters import day_slice
 from cablescope.operators.topology import topology_audit
-from cablescope.session import replaced, stored
+from cablescope.session import replaced, side_by_side, stored, temporary_tables
 from cablescope.sinks.documents import document_id
 from cablescope.sources.tables import Tables, opened
 
@@ -113,26 +113,35 @@ def run_daily_health(
 
     The audit is a side report: a failure there is recorded and never stops
     the ranking. Metrics are stored per day (a rerun replaces that day's
-    row). Returns the ranking as written.
+    row). The three are written side by side. Returns the ranking as written.
     """
     from cablescope.sinks.documents import write_documents
 
     tables = opened(spark, tables_dir)
-    classes = classify_days(tables, day)
-    ranking = H.rank_nodes(classes[1], tables("channel_to_cmts_fiber_node"))
-    ranking = replaced(ranking.drop("ptime"), f"{out_dir}/node_health/ptime={day}")
-    write_documents(health_documents(ranking.withColumn("ptime", F.lit(str(day)).cast("date"))),
-                    target=None if sender else f"{out_dir}/health_documents",
-                    partition_col="day", sender=sender, periods=[str(day)])
-    try:
-        topology_audit(tables("channel_to_cmts_fiber_node")).withColumn(
-            "day", F.lit(str(day)).cast("date")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_dir}/topology_audit")
-    except Exception as exc:  # the audit reports; it never fails the health run
-        spark.createDataFrame([(str(day), repr(exc))], "day string, error string").write.mode(
-            "append").json(f"{out_dir}/topology_audit_errors")
-    replaced(health_run_metrics(tables, day, classes=classes).drop("day"), f"{out_dir}/run_metrics/day={day}")
-    return ranking
+
+    def rank() -> DataFrame:
+        ranking = H.rank_nodes(classes[1], tables("channel_to_cmts_fiber_node"))
+        ranking = replaced(ranking.drop("ptime"), f"{out_dir}/node_health/ptime={day}")
+        write_documents(health_documents(ranking.withColumn("ptime", F.lit(str(day)).cast("date"))),
+                        target=None if sender else f"{out_dir}/health_documents",
+                        partition_col="day", sender=sender, periods=[str(day)])
+        return ranking
+
+    def audit() -> None:
+        try:
+            topology_audit(tables("channel_to_cmts_fiber_node")).withColumn(
+                "day", F.lit(str(day)).cast("date")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_dir}/topology_audit")
+        except Exception as exc:  # the audit reports; it never fails the health run
+            spark.createDataFrame([(str(day), repr(exc))], "day string, error string").write.mode(
+                "append").json(f"{out_dir}/topology_audit_errors")
+
+    def measure() -> None:
+        replaced(health_run_metrics(tables, day, classes=classes).drop("day"), f"{out_dir}/run_metrics/day={day}")
+
+    with temporary_tables(spark):
+        classes = classify_days(tables, day)
+        return side_by_side(spark, [rank, audit, measure])[0]
 
 
 def days_between(first, last) -> list[str]:

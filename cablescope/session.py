@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The folders to remove at the end of the ``temporary_tables`` block that runs now.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -34,13 +40,35 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cablescope/{name}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the tables that ``stored`` wrote within it.
+
+    A result that is used afterwards must not read them: write it to its place
+    within the block, or store it with ``keep=True``.
+    """
+    made: list[str] = []
+    before = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Cuts the lineage: later steps recompute from the files when an executor is
-    lost. The known schema is kept, so an empty table reads back as well.
+    lost. The known schema is kept, so an empty table reads back as well. The
+    folder stays, unless a ``temporary_tables`` block ends and ``keep`` is false.
     """
     path = run_folder(df.sparkSession, name)
+    made = _temporary.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -58,7 +86,7 @@ def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], object]], at_
     tasks end before the first failure is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
 
 

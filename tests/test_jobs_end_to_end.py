@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cablescope.operators import health as H
 from cablescope.plans.health import run_daily_health
 from cablescope.schemas import TABLES
+from cablescope.session import checkpoint_root, run_folder, side_by_side, stored, temporary_tables
 from cablescope.sources.csv import read_csv, write_csv
 from cablescope.streaming.feed import run_downstream_feed
 from tests.test_restarts import rows, split_table
@@ -51,6 +52,17 @@ def test_daily_health_job_survives_a_failing_audit(spark, sf001, workdir, monkey
     assert spark.read.parquet(f"{out}/run_metrics").count() == 1
 
 
+def test_tables_of_a_run_are_removed_and_no_others(spark):
+    name = os.path.basename(run_folder(spark, "x"))
+    earlier = stored(spark.range(3), name)
+    with temporary_tables(spark):
+        first, second = side_by_side(spark, [lambda: stored(earlier, name), lambda: stored(earlier, name)])
+        kept = stored(first.union(second), name, keep=True)
+    stored(kept, name)
+    assert (earlier.count(), kept.count()) == (3, 6)
+    assert len(os.listdir(f"{checkpoint_root(spark).removeprefix('file:')}/cablescope/{name}")) == 3
+
+
 def test_feed_stream_replay_adds_no_duplicates(spark, sf001, workdir):
     src = os.path.join(workdir, "src")
     split_table(sf001, "down_sg_util_facts", src, 3, upto=2)
