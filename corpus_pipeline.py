@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cablescope.llm import language, sentencepiece_codec, simhash, site_lines, source_mix
 from cablescope.llm.queries import vocabulary
-from cablescope.session import stored
+from cablescope.session import stored, temporary_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,8 +59,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages applied to ``documents``."""
+    """All stages applied to ``documents``; only the last one's table stays in the work folder."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), "corpus")
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, tables_dir), "corpus", keep=name == STAGES[-1][0])
     return docs
