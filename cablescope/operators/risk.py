@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablescope.operators import health as H
-from cablescope.session import checkpoint_root
+from cablescope.session import stored
 
 FEATURES = (
     "bad_today", "critical_days_7d", "offline_days_7d", "warning_days_7d", "resets_7d",
@@ -37,18 +37,20 @@ MISSING = {"max_cer_7d": "no_cer", "max_ccer_7d": "no_ccer", "min_snr_7d": "no_s
 
 def modem_days(readings: DataFrame, status: DataFrame, first, last) -> DataFrame:
     """One row per modem and day with that day's signal, status and category."""
-    facts = H.day_facts(readings, first, last)
-    signal = facts.where(F.col("cm_mac").isNotNull()).groupBy("cm_mac", "ptime").agg(
-        F.max("cer_max").alias("cer"), F.max("ccer_max").alias("ccer"), F.min("snr_min").alias("snr"),
-        F.max("tx_max").alias("tx"), F.count_distinct("channel_name").alias("channels"))
-    classified = H.classify(H.modem_day_summary(H.channel_health_status(facts)),
-                            H.status_rows(status, first, last))
-    cats = classified.groupBy("cm_mac", "ptime").agg(
+    signal = {
+        "cer": F.max("cer_max"), "ccer": F.max("ccer_max"), "snr": F.min("snr_min"), "tx": F.max("tx_max"),
+        "channels": F.count_if(F.col("channel_name").isNotNull() & (F.col("nth") == 1))}
+    channel = Window.partitionBy("cm_mac", "ptime", "channel_name").orderBy("cm_mac")
+    facts = H.modem_facts(readings, first, last).withColumn("nth", F.row_number().over(channel))
+    summary = H.modem_day_summary(H.channel_health_status(facts), **signal)
+    classified = H.classify(summary, H.status_rows(status, first, last), more=[*signal])
+    # A modem with several status rows has as many classified rows, all with the same signal.
+    return classified.groupBy("cm_mac", "ptime").agg(
+        *[F.max(c).alias(c) for c in signal],
         F.bool_or(F.col("category") == "Critical").alias("critical"),
         F.bool_or(F.col("category") == "Offline").alias("offline"),
         F.bool_or(F.col("category") == "Warning").alias("warning"),
         F.coalesce(F.sum("reset_counts"), F.lit(0)).alias("resets"))
-    return signal.join(cats, ["cm_mac", "ptime"], "inner")
 
 
 def risk_features(days: DataFrame) -> DataFrame:
@@ -102,10 +104,8 @@ def modem_degradation_risk(
     """Risk per modem seen on ``day`` of being Critical or Offline the next day."""
     last = dt.date.fromisoformat(str(day))
     first = last - dt.timedelta(days=history_days)
-    # Features feed both the fit and the scoring; a checkpoint in the shared folder keeps them
-    # once and cuts the lineage, so a lost executor does not recompute the history.
-    checkpoint_root(readings.sparkSession)
-    feats = risk_features(modem_days(readings, status, first, last)).checkpoint()
+    # Features feed both the fit and the scoring, so they are computed once.
+    feats = stored(risk_features(modem_days(readings, status, first, last)), "risk-features")
     train = feats.where(F.col("ptime") < F.lit(last.isoformat()).cast("date"))
     scaler, model = fit_risk_model(train)
     today = feats.where(F.col("ptime") == F.lit(last.isoformat()).cast("date"))
