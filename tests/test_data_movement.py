@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from cablescope.operators import risk
+from cablescope.operators import health, risk
 from cablescope.schemas import TABLES
 
 DAY = dt.date(2026, 1, 25)
@@ -35,3 +35,9 @@ def test_risk_history_moves_readings_once(tables):
     assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 3  # readings once, status rows twice
     assert sorted((r.cm_mac, r.channels, r.tx, r.offline, r.resets) for r in got.collect()) == [
         ("kept", 2, 43.0, True, 3), ("repeated", 1, 40.0, False, 1)]
+
+
+def test_churn_moves_readings_once(tables):
+    got = health.daily_modem_churn(tables[0])
+    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 1
+    assert sorted(map(tuple, got.collect())) == [("C1", DAY + dt.timedelta(days=1), 0, 0, 3)]
