@@ -30,6 +30,13 @@ def tables(spark):
             spark.createDataFrame(status, "ptime date, cm_mac string, cmts_id string, online_count int, reset_counts int"))
 
 
+def test_classification_moves_readings_once(tables):
+    got = health.classified_modems(*tables, DAY)
+    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 3  # readings once, status rows twice
+    assert not steps(got, "HashAggregate", "snr_min")
+    assert sorted((r.cm_mac, r.category) for r in got.collect()) == [("kept", "Good"), ("kept", "Offline"), ("repeated", "Good")]
+
+
 def test_risk_history_moves_readings_once(tables):
     got = risk.modem_days(*tables, DAY, DAY)
     assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 3  # readings once, status rows twice
