@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablescope.functions.expressions import exact_mean
-from cablescope.operators.filters import DayLike
+from cablescope.operators.filters import DayLike, drop_rare_repeats
 from cablescope.operators.health import DAY_COLUMNS, channel_health_status, cloned_modems, day_facts
 from cablescope.schemas import SERVICE_GROUP
 
@@ -48,7 +48,8 @@ def load_error_correlation(samples: DataFrame, readings: DataFrame, config: Data
     group = [*SERVICE_GROUP]
     load = (samples.dropna(subset=[*group, "start_time"]).groupBy(*group, F.to_date("start_time").alias("ptime"))
             .agg(F.max("scqam_utilization").alias("util")).where("util IS NOT NULL"))
-    statuses = channel_health_status(readings.select(*DAY_COLUMNS).dropna(subset=[*CHANNEL, "ptime"]).distinct())
+    placed = readings.select(*DAY_COLUMNS).dropna(subset=[*CHANNEL, "ptime"])
+    statuses = channel_health_status(drop_rare_repeats(placed, [*CHANNEL, "ptime"]))
     counted = statuses.groupBy(*CHANNEL, "ptime").agg(F.count("*").alias("n"), F.count_if(F.col("channel_status") != "Good").alias("bad"))
     listed = config.select(*group, "channel_name").dropna().distinct()
     errors = counted.join(listed, [*CHANNEL]).groupBy(*group, "ptime").agg((F.sum("bad") / F.sum("n")).alias("impaired"))

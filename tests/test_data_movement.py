@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from cablescope.operators import health, risk
+from cablescope.operators import faults, health, risk
 from cablescope.schemas import TABLES
 
 DAY = dt.date(2026, 1, 25)
@@ -48,3 +48,9 @@ def test_churn_moves_readings_once(tables):
     got = health.daily_modem_churn(tables[0])
     assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 1
     assert sorted(map(tuple, got.collect())) == [("C1", DAY + dt.timedelta(days=1), 0, 0, 3)]
+
+
+def test_scans_keep_no_readings_for_the_correlation(spark, tables):
+    samples = spark.createDataFrame([], TABLES["up_sg_util_facts"].schema)
+    config = spark.createDataFrame([], TABLES["up_channel_config"].schema)
+    assert not steps(faults.load_error_correlation(samples, tables[0], config), "HashAggregate", "snr_min")
