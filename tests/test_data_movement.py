@@ -32,14 +32,14 @@ def tables(spark):
 
 def test_classification_moves_readings_once(tables):
     got = health.classified_modems(*tables, DAY)
-    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 3  # readings once, status rows twice
+    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 2  # the readings and the status rows
     assert not steps(got, "HashAggregate", "snr_min")
     assert sorted((r.cm_mac, r.category) for r in got.collect()) == [("kept", "Good"), ("kept", "Offline"), ("repeated", "Good")]
 
 
 def test_risk_history_moves_readings_once(tables):
     got = risk.modem_days(*tables, DAY, DAY)
-    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 3  # readings once, status rows twice
+    assert len(steps(got, "Exchange hashpartitioning", "cm_mac")) == 2  # the readings and the status rows
     assert sorted((r.cm_mac, r.channels, r.tx, r.offline, r.resets) for r in got.collect()) == [
         ("kept", 2, 43.0, True, 3), ("repeated", 1, 40.0, False, 1)]
 
